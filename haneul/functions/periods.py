@@ -23,8 +23,8 @@ def normalized_feed(c) -> Column:
 def parse_day_bound(c) -> Column:
     """A day bound as a date, or null when unreadable."""
     t = F.trim(_col(c))
-    dashed = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-    compact = F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    dashed = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    compact = F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
     return F.when(t.contains("-"), dashed).otherwise(compact)
 
 

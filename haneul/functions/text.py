@@ -80,4 +80,4 @@ def parse_double(c) -> Column:
 def parse_compact_date(c) -> Column:
     """Strict yyyyMMdd: exactly eight digits naming a real day."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))

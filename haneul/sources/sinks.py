@@ -48,3 +48,19 @@ def write_period_csv(df: DataFrame, path: str, period_col: str = "period") -> st
        .option("emptyValue", "").option("nullValue", "")
        .partitionBy(period_col).csv(path))
     return path
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name)
+
+
+def swap_in_table(df: DataFrame, name: str) -> str:
+    """Replace table ``name`` with ``df`` even when ``df`` reads from it: the new contents are
+    written in full to a staging table first, and only then take the table's name."""
+    spark = df.sparkSession
+    staging = f"{name}__staging"
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    replace_table(df, staging)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    return name
