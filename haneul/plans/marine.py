@@ -45,3 +45,15 @@ def late_marine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def implausible_marine_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings outside physically possible ranges."""
     return ops.implausible_marine_values(_marine(spark, data_dir))
+
+
+def marine_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each station's reported name and position."""
+    from haneul.operators.sequence import station_versions
+    return station_versions(_marine(spark, data_dir))
+
+
+def sea_temperature_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sudden sea-surface temperature changes between consecutive readings."""
+    from haneul.operators.sequence import sea_temperature_jumps as jumps
+    return jumps(_marine(spark, data_dir))

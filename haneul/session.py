@@ -37,13 +37,14 @@ def build_session(master: str = "local[*]", app_name: str = "haneul",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: the one the cluster names in ``spark.checkpoint.dir``, else
+    the SparkContext's current one, else ``checkpoints`` under the output root (shared storage).
 
     Also makes it the SparkContext's checkpoint folder, so ``DataFrame.checkpoint()`` works.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = f"{output_root(spark)}/checkpoints"
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
