@@ -117,3 +117,26 @@ def station_list_refresh_parts(spark: SparkSession, data_dir: str, write_csv: bo
 def station_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station rows parsed from the latest successful station-list report of each run."""
     return station_list_refresh_parts(spark, data_dir)[0]
+
+
+def planned_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned request: run_id, feed, period and address."""
+    runs = _runs(spark, data_dir)
+    urls = ops.request_urls(runs)
+    feeds = runs.select("run_id", normalized_feed("feed").alias("feed"))
+    return urls.join(feeds, "run_id").select("run_id", "feed", "period", "url")
+
+
+def fetch_planned_reports(spark: SparkSession, data_dir: str, transport, parallelism: int = 8,
+                          out_dir: str | None = None) -> DataFrame:
+    """Fetch the report of every planned request and save the raw results (Parquet) before
+    anything parses them; returns the saved rows. A failure is a row with its status and error.
+
+    A run's periods after its first failure are still fetched here (they run in parallel); the
+    resume point decides what is accepted.
+    """
+    from haneul.sources.fetch import fetch_reports
+    fetched = fetch_reports(planned_requests(spark, data_dir), transport, parallelism)
+    path = out_dir or f"{output_root(spark)}/fetched_reports"
+    fetched.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
