@@ -1,7 +1,7 @@
 """Session settings and the shared folders jobs write to.
 
 Jobs never pick a machine-local folder on their own: checkpoints go to the folder the cluster
-names in ``spark.checkpoint.dir`` and exported files go under ``haneul.output.dir`` or, when that
+names in ``spark.checkpoint.dir`` and exported files go under ``spark.haneul.output.dir`` or, when that
 is unset, the session's warehouse folder. Both are shared storage on a cluster.
 """
 
@@ -51,7 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def output_root(spark: SparkSession) -> str:
     """Shared folder under which jobs write exported files and stream state."""
-    root = spark.conf.get("haneul.output.dir", None)
+    root = spark.conf.get("spark.haneul.output.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
         root = root.rstrip("/") + "/haneul_exports"

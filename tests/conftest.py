@@ -18,7 +18,7 @@ def spark(scratch):
     s = build_session(master="local[4]", shuffle_partitions=4, extra={
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
-        "haneul.output.dir": f"{scratch}/exports",
+        "spark.haneul.output.dir": f"{scratch}/exports",
         "spark.driver.memory": "4g",
     })
     s.sparkContext.setLogLevel("ERROR")
