@@ -138,3 +138,51 @@ SELECT run_id, strftime(d, '%Y%m%d') AS period, CAST(date_diff('day', s, d) + 1
 FROM r, LATERAL (SELECT unnest(generate_series(s, e, INTERVAL 1 DAY)) AS d)
 WHERE s <= e
 """
+
+_MINUTE_BOUND = """CASE WHEN contains(trim({c}), '-') THEN
+      CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}') THEN TRY_STRPTIME(trim({c}), '%Y-%m-%d %H:%M') END
+    ELSE CASE WHEN regexp_full_match(trim({c}), '[0-9]{{12}}') THEN TRY_STRPTIME(trim({c}), '%Y%m%d%H%M') END END"""
+
+SNAPSHOT_CALENDAR_SQL = f"""
+WITH r AS (SELECT run_id, {_MINUTE_BOUND.format(c='start_text')} AS s, {_MINUTE_BOUND.format(c='end_text')} AS e
+           FROM backfill_runs WHERE lower(trim(feed)) = 'marine')
+SELECT run_id, strftime(t, '%Y%m%d%H%M') AS period, CAST(date_diff('day', s, t) + 1 AS INTEGER) AS seq
+FROM r, LATERAL (SELECT unnest(generate_series(s, e, INTERVAL 1 DAY)) AS t)
+WHERE s <= e
+"""
+
+_CALENDAR = f"""
+SELECT c.*, lower(trim(b.feed)) AS feed, b.stn_filter, b.network FROM (
+  SELECT * FROM ({DAILY_CALENDAR_SQL}) UNION ALL SELECT * FROM ({SNAPSHOT_CALENDAR_SQL})) c
+  JOIN backfill_runs b USING (run_id)
+"""
+
+REQUEST_URLS_SQL = f"""
+SELECT run_id, period,
+       'https://obs-api.example.net/typ01/' ||
+       CASE feed WHEN 'surface' THEN 'sfc_daily.php' WHEN 'marine' THEN 'sea_obs.php' ELSE 'stn_info.php' END || '?' ||
+       concat_ws('&', CASE WHEN feed <> 'station' THEN 'tm=' || period END,
+                 CASE WHEN stn_filter IS NOT NULL AND stn_filter <> '' THEN 'stn=' || stn_filter END,
+                 CASE WHEN feed = 'station' THEN 'inf=' || coalesce(network, 'SFC') END, 'disp=1', 'help=1') AS url
+FROM ({_CALENDAR})
+"""
+
+RESUME_BACKFILL_SQL = f"""
+WITH cal AS ({_CALENDAR}),
+ok AS (SELECT DISTINCT run_id AS ok_run, period AS ok_period FROM report_fetches WHERE status_code = 200 AND body IS NOT NULL),
+m AS (SELECT cal.run_id, cal.period, cal.seq, ok.ok_run IS NOT NULL AS good
+      FROM cal LEFT JOIN ok ON cal.run_id = ok.ok_run AND cal.period = ok.ok_period),
+f AS (SELECT run_id, count(*) AS periods, min(CASE WHEN NOT good THEN seq END) AS ff FROM m GROUP BY run_id)
+SELECT r.run_id, lower(trim(r.feed)) AS feed, CAST(coalesce(f.periods, 0) AS INTEGER) AS periods,
+       CAST(coalesce(CASE WHEN f.ff IS NULL THEN f.periods ELSE f.ff - 1 END, 0) AS INTEGER) AS accepted,
+       m.period AS resume_period
+FROM backfill_runs r LEFT JOIN f ON r.run_id = f.run_id LEFT JOIN m ON m.run_id = f.run_id AND m.seq = f.ff
+"""
+
+SUCCESS_PREFIX_SQL = f"""
+WITH cal AS ({_CALENDAR}),
+ok AS (SELECT DISTINCT run_id AS ok_run, period AS ok_period FROM report_fetches WHERE status_code = 200 AND body IS NOT NULL),
+m AS (SELECT cal.*, ok.ok_run IS NOT NULL AS good FROM cal LEFT JOIN ok ON cal.run_id = ok.ok_run AND cal.period = ok.ok_period),
+f AS (SELECT run_id, min(CASE WHEN NOT good THEN seq END) AS ff FROM m GROUP BY run_id)
+SELECT m.run_id, m.feed, m.period, m.seq FROM m JOIN f USING (run_id) WHERE f.ff IS NULL OR m.seq < f.ff
+"""

@@ -101,3 +101,28 @@ def apply_upsert(current: DataFrame | None, updates: DataFrame, keys, order_cols
     with the same updates changes nothing."""
     combined = updates if current is None else current.unionByName(updates)
     return latest_row_per_key(combined, keys, order_cols)
+
+
+_LATEST_CSV = """
+WITH f AS (SELECT *, lower(split_part(file_path, '/', 3)) AS feed FROM file_lines WHERE file_path LIKE '%.csv'),
+latest AS (SELECT file_path AS lp, max(arrived_at) AS la FROM f GROUP BY 1)
+SELECT f.* FROM f JOIN latest ON f.file_path = latest.lp AND f.arrived_at = latest.la
+"""
+
+# DuckDB SQL stating the header drift report over the table file_lines.
+HEADER_DRIFT_REPORT_SQL = f"""
+WITH h AS (SELECT DISTINCT feed, file_path,
+                  CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS header
+           FROM ({_LATEST_CSV}) WHERE line_no = 1)
+SELECT feed, header, count(DISTINCT file_path) AS files, min(file_path) AS first_file,
+       CAST(len(string_split(header, ',')) AS INTEGER) AS columns
+FROM h GROUP BY 1, 2
+"""
+
+# DuckDB SQL stating the repeated deliveries over the table file_lines.
+DUPLICATE_FILE_DELIVERIES_SQL = """
+WITH d AS (SELECT file_path, arrived_at, list_sort(list((line_no, line))) AS content FROM file_lines GROUP BY 1, 2)
+SELECT file_path, CAST(count(*) AS INTEGER) AS deliveries, min(arrived_at) AS first_arrived, max(arrived_at) AS last_arrived,
+       count(DISTINCT content) = 1 AS same_content
+FROM d GROUP BY file_path HAVING count(*) >= 2
+"""

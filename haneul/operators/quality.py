@@ -178,3 +178,27 @@ p AS (SELECT stn_id, CAST(count(*) AS INTEGER) AS positions
 SELECT stn_id, rows, versions, positions, no_english FROM r JOIN v USING (stn_id) JOIN p USING (stn_id)
 WHERE rows > 1 OR no_english
 """
+
+# DuckDB SQL stating the missing-value profile over the table surface_obs.
+MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{m}' AS "column", count(*) AS rows, count(*) FILTER (WHERE {m} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {m} <= -99) AS coded,
+       count(*) - count(*) FILTER (WHERE {m} IS NULL) - count(*) FILTER (WHERE {m} <= -99) AS usable
+FROM surface_obs""" for m in SURFACE_MEASURES)
+
+# DuckDB SQL stating the station list problems over the table land_stations.
+STATION_LIST_ISSUES_SQL = """
+WITH s AS (SELECT *, count(*) OVER (PARTITION BY stn_id) AS copies,
+                  coalesce(regexp_full_match(fct_id, '11[A-Z][0-9]{5,}'), false) AS fct_ok,
+                  coalesce(regexp_full_match(law_id, '[0-9]{10}'), false) AS law_ok,
+                  coalesce(stn_en <> regexp_replace(stn_en, '^\\s+|\\s+$', '', 'g'), false) AS en_pad,
+                  coalesce(stn_ko <> regexp_replace(stn_ko, '^\\s+|\\s+$', '', 'g'), false) AS ko_pad,
+                  coalesce(CASE WHEN ht_m IS NULL THEN 'ht_m' END, CASE WHEN ht_pa_m IS NULL THEN 'ht_pa_m' END,
+                           CASE WHEN ht_ta_m IS NULL THEN 'ht_ta_m' END, CASE WHEN ht_wd_m IS NULL THEN 'ht_wd_m' END,
+                           CASE WHEN ht_rn_m IS NULL THEN 'ht_rn_m' END) AS missing
+           FROM land_stations)
+SELECT stn_id, 'repeated_id' AS problem, CAST(copies AS VARCHAR) AS detail FROM s WHERE copies > 1
+UNION ALL SELECT stn_id, 'shifted_codes', CASE WHEN NOT fct_ok THEN fct_id ELSE law_id END FROM s WHERE NOT fct_ok OR NOT law_ok
+UNION ALL SELECT stn_id, 'padded_name', CASE WHEN en_pad THEN stn_en ELSE stn_ko END FROM s WHERE en_pad OR ko_pad
+UNION ALL SELECT stn_id, 'missing_height', missing FROM s WHERE missing IS NOT NULL
+"""

@@ -71,3 +71,31 @@ def coastal_station_groups(spark: SparkSession, data_dir: str, km: float = GROUP
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
     out = nodes.join(labels, "node").join(sized, "label")
     return out.select("kind", F.col("stn_id").cast("bigint").alias("stn_id"), F.col("label").alias("group_key"), "group_size")
+
+
+_GC = """2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians({la2} - {la1}) / 2), 2)
+      + cos(radians({la1})) * cos(radians({la2})) * pow(sin(radians({lo2} - {lo1}) / 2), 2))))"""
+
+# DuckDB SQL stating the nearest land station of each buoy position (brute force over all pairs).
+NEAREST_LAND_STATION_SQL = f"""
+WITH b AS (SELECT DISTINCT stn_id, lon_degree, lat_degree FROM buoy_stations),
+l AS (SELECT DISTINCT stn_id, lon_degree, lat_degree FROM land_stations WHERE lon_degree IS NOT NULL AND lat_degree IS NOT NULL),
+d AS (SELECT b.stn_id AS bid, b.lon_degree AS blon, b.lat_degree AS blat, l.stn_id AS lid,
+             {_GC.format(lo1='b.lon_degree', la1='b.lat_degree', lo2='l.lon_degree', la2='l.lat_degree')} AS km
+      FROM b, l WHERE b.lon_degree IS NOT NULL AND b.lat_degree IS NOT NULL),
+best AS (SELECT bid, blon, blat, min((km, lid)) AS m FROM d GROUP BY 1, 2, 3)
+SELECT b.stn_id AS buoy_id, b.lon_degree AS buoy_lon, b.lat_degree AS buoy_lat, best.m[2] AS nearest_stn, best.m[1] AS distance_km
+FROM b LEFT JOIN best ON b.stn_id = best.bid AND b.lon_degree = best.blon AND b.lat_degree = best.blat
+"""
+
+# DuckDB SQL stating the land-sea contrast (brute force over all position pairs).
+LAND_SEA_CONTRAST_SQL = f"""
+WITH d AS (SELECT b.stn_id AS bid, l.stn_id AS lid,
+                  {_GC.format(lo1='b.lon_degree', la1='b.lat_degree', lo2='l.lon_degree', la2='l.lat_degree')} AS km
+           FROM buoy_stations b, land_stations l),
+p AS (SELECT bid, min((km, lid))[2] AS lid FROM d WHERE km <= 50 GROUP BY bid),
+s AS (SELECT stn_id, CAST(tm_kst AS DATE) AS day, avg(ta_c) AS sea_air FROM marine_obs WHERE ta_c BETWEEN -40 AND 45 GROUP BY 1, 2),
+g AS (SELECT stn, tm AS day, avg(ta_avg) AS land_air FROM surface_obs WHERE ta_avg > -99 GROUP BY 1, 2)
+SELECT p.bid AS buoy_id, p.lid AS stn, s.day, s.sea_air, g.land_air, g.land_air - s.sea_air AS contrast
+FROM p JOIN s ON s.stn_id = p.bid JOIN g ON g.stn = p.lid AND g.day = s.day
+"""

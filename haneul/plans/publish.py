@@ -44,7 +44,8 @@ def write_period_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def year_partitioned_land_table(spark: SparkSession, data_dir: str, table: str = YEAR_TABLE,
                                 years: list[int] | None = None) -> DataFrame:
-    """Store the land table partitioned by year; loading some years replaces only those.
+    """Store the land table partitioned by year. A full load replaces the table; loading
+    chosen ``years`` replaces only their partitions (dynamic partition overwrite).
 
     Returns the stored row count of each year.
     """
@@ -53,7 +54,7 @@ def year_partitioned_land_table(spark: SparkSession, data_dir: str, table: str =
     if years:
         rows = rows.filter(F.col("year").isin(*years))
     rows = rows.repartition("year", "stn")
-    if spark.catalog.tableExists(table):
+    if years and spark.catalog.tableExists(table):
         rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     else:
         ensure_database(spark, table)
@@ -99,3 +100,10 @@ def adhoc_sql(spark: SparkSession, data_dir: str, text: str = DEFAULT_ADHOC_SQL)
     """Run a user's SQL over the registered tables and return its rows."""
     register_adhoc_views(spark, data_dir)
     return run_sql(spark, text)
+
+
+# DuckDB SQL stating the rows written per day over the table surface_obs.
+WRITE_PERIOD_CSV_SQL = "SELECT strftime(tm, '%Y%m%d') AS period, count(*) AS rows FROM surface_obs GROUP BY 1"
+
+# DuckDB SQL stating the rows stored per year over the table surface_obs.
+YEAR_PARTITIONED_LAND_TABLE_SQL = "SELECT CAST(year(tm) AS INTEGER) AS year, count(*) AS rows FROM surface_obs GROUP BY 1"

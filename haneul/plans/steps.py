@@ -232,3 +232,29 @@ def tokenize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
                .when(F.col("feed") == "marine", F.slice(marine_tok, 2, F.greatest(F.size(marine_tok) - 2, F.lit(0))))
                .otherwise(whitespace_tokens("text")))
     return data.select("fetch_id", "feed", (F.col("pos") + 1).alias("line_no"), tokens.alias("tokens"))
+
+
+# --- DuckDB SQL stating some step results --------------------------------------------------------
+
+CALENDAR_YEAR_SQL = "SELECT stn, tm, CAST(year(tm) AS INTEGER) AS year FROM surface_obs"
+
+STATION_LEFT_JOIN_SQL = """
+SELECT a.*, b.stn_ko, b.lon_degree, b.lat_degree FROM surface_obs a LEFT JOIN land_stations b ON a.stn = b.stn_id
+"""
+
+TEMPERATURE_FLOOR_SQL = """
+SELECT a.tm AS obs_date, a.stn AS station, b.stn_ko, b.lon_degree, b.lat_degree, a.ta_avg, a.ta_max, a.ta_min, a.hm_avg, a.rn_d99
+FROM surface_obs a LEFT JOIN land_stations b ON a.stn = b.stn_id
+WHERE a.ta_max >= -20 AND a.ta_avg >= -20 AND a.ta_min >= -20
+"""
+
+YEARLY_MEANS_SQL = """
+SELECT CAST(year(a.tm) AS INTEGER) AS year, avg(a.ta_max) AS ta_max_mean, avg(a.ta_avg) AS ta_avg_mean,
+       avg(a.ta_min) AS ta_min_mean, count(*) AS rows
+FROM surface_obs a LEFT JOIN land_stations b ON a.stn = b.stn_id
+WHERE a.ta_max >= -20 AND a.ta_avg >= -20 AND a.ta_min >= -20 GROUP BY 1
+"""
+
+TIMESTAMP_TO_DAY_KEY_SQL = """
+SELECT stn_id, strftime(tm_kst, '%Y%m%d%H%M') AS tm_key, substr(strftime(tm_kst, '%Y%m%d%H%M'), 1, 8) AS day_key FROM marine_obs
+"""

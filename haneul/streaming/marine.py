@@ -149,3 +149,19 @@ def read_result(spark, path: str, cols) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).select(*cols)
+
+
+# DuckDB SQL stating the final result of the hourly windows over the table marine_obs.
+HOURLY_WINDOWS_SQL = """
+SELECT stn_id, time_bucket(INTERVAL 1 HOUR, tm_kst) AS window_start, count(*) AS obs,
+       avg(CASE WHEN tw_c BETWEEN -3 AND 40 THEN tw_c END) AS tw_mean,
+       max(CASE WHEN ws_m_s BETWEEN 0 AND 75 THEN ws_m_s END) AS ws_max
+FROM marine_obs GROUP BY 1, 2
+"""
+
+# DuckDB SQL stating the final result of first-received de-duplication over the table marine_obs.
+FIRST_RECEIVED_SQL = """
+SELECT tm_kst, stn_id, stn_ko, lon_deg, lat_deg, wh_m, wd_deg, ws_m_s, ws_gst, tw_c, ta_c, pa_hpa, hm_percent, tp,
+       min(received_at) AS received_at
+FROM marine_obs GROUP BY ALL
+"""
