@@ -34,22 +34,27 @@ def _parse(raw: Column, dtype) -> Column:
 def _bind(df: DataFrame, raws: dict, schema: StructType, count_ok: Column, raw_override: dict | None = None) -> DataFrame:
     """Add typed columns and a ``_reason`` (null when accepted) to ``df``.
 
-    ``raws`` maps column name -> raw text expression; ``raw_override`` gives, per column, the
-    text that is parsed when it differs from the raw field (for instance a cut timestamp).
+    ``raws`` maps column name -> raw text expression; ``raw_override`` gives, per column, a
+    function from the raw field to the text that is parsed (for instance a cut timestamp).
+    Fields are extracted and parsed in one projection and checked in the next; each parsed
+    value is used twice there, so the optimizer keeps the projections apart and every field is
+    parsed once.
     """
     raw_override = raw_override or {}
-    typed, failures = [], []
+    names = [f.name for f in schema.fields]
+    step = df.select("*", count_ok.alias("_count_ok"), *[raws[n].alias(f"_raw_{n}") for n in names])
+    typed = []
     for field in schema.fields:
-        raw = raws[field.name]
-        src = raw_override.get(field.name, raw)
-        value = _parse(src, field.dataType)
-        typed.append(value.alias(field.name))
-        failures.append(F.coalesce(raw != "", F.lit(False)) & value.isNull())
+        src = F.col(f"_raw_{field.name}")
+        if field.name in raw_override:
+            src = raw_override[field.name](src)
+        typed.append(_parse(src, field.dataType).alias(field.name))
+    step = step.select(*df.columns, "_count_ok", *[f"_raw_{n}" for n in names], *typed)
     any_failure = F.lit(False)
-    for f in failures:
-        any_failure = any_failure | f
-    reason = F.when(~count_ok, "field_count").when(any_failure, "type")
-    return df.select("*", *typed, reason.alias("_reason"))
+    for n in names:
+        any_failure = any_failure | (F.coalesce(F.col(f"_raw_{n}") != "", F.lit(False)) & F.col(n).isNull())
+    reason = F.when(~F.col("_count_ok"), "field_count").when(any_failure, "type")
+    return step.select(*df.columns, *names, reason.alias("_reason"))
 
 
 def bind_positional(data: DataFrame, schema: StructType) -> DataFrame:
@@ -70,10 +75,10 @@ def bind_by_header(data: DataFrame, schema: StructType, header_to_column: dict,
     raws = {}
     for f in schema.fields:
         idx = F.array_position(F.col("header_fields"), col_to_header[f.name])
-        raws[f.name] = F.when(idx > 0, F.element_at(F.col("fields"), idx.cast("int")))
+        raws[f.name] = F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
     override = {}
     if cut_day_column:
-        override[cut_day_column] = F.substring(raws[cut_day_column], 1, 8)
+        override[cut_day_column] = lambda raw: F.substring(raw, 1, 8)
     count_ok = F.coalesce(F.size("fields") == F.size("header_fields"), F.lit(False))
     return _bind(data, raws, schema, count_ok, override)
 
