@@ -75,7 +75,8 @@ def surface_backfill_parts(spark: SparkSession, data_dir: str, write_csv: bool =
     saved = save_raw_reports(spark, reports, "surface")
     rows, rejects = rp.parse_surface_reports(saved)
     if write_csv:
-        write_period_csv(rows.drop("run_id", "line_no"), f"{output_root(spark)}/backfill_csv/surface")
+        write_period_csv(rows.drop("run_id", "line_no").hint("rebalance", "period"),
+                         f"{output_root(spark)}/backfill_csv/surface")
     return rows, rejects
 
 
@@ -93,7 +94,7 @@ def marine_backfill_parts(spark: SparkSession, data_dir: str, write_csv: bool =
     if write_csv:
         out = rows.drop("run_id", "line_no")
         out = out.select(*[F.col(c).alias(ORIGINAL_NAMES.get(c, c)) for c in out.columns])
-        write_period_csv(out, f"{output_root(spark)}/backfill_csv/marine")
+        write_period_csv(out.hint("rebalance", "period"), f"{output_root(spark)}/backfill_csv/marine")
     return rows, rejects
 
 

@@ -37,8 +37,9 @@ def write_period_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     obs = read_table(spark, data_dir, "surface_obs")
     target = out_dir or f"{output_root(spark)}/period_csv/surface"
     rows = obs.select(day_key("tm").alias("tm"), *SURFACE_COLUMNS[1:]).withColumn("period", F.col("tm"))
-    # One day's rows (one per station) land in one task, so each day folder gets one file.
-    write_period_folders(rows.repartition("period"), target)
+    # Rows are grouped by day before writing, so a day folder gets one file; adaptive execution
+    # splits a day that is unusually large and packs small days together.
+    write_period_folders(rows.hint("rebalance", "period"), target)
     return obs.groupBy(day_key("tm").alias("period")).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -53,7 +54,7 @@ def year_partitioned_land_table(spark: SparkSession, data_dir: str, table: str =
     rows = obs.withColumn("year", F.year("tm"))
     if years:
         rows = rows.filter(F.col("year").isin(*years))
-    rows = rows.repartition("year", "stn")
+    rows = rows.hint("rebalance", "year")
     if years and spark.catalog.tableExists(table):
         rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     else:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from haneul.operators.sequence import sea_temperature_jumps
 from haneul.schemas import MARINE_OBS_COLUMNS
-from haneul.streaming.sinks import path_exists, upsert_partitions
+from haneul.streaming.sinks import path_exists, touched_partitions, upsert_partitions
 
 
 def _run(writer, checkpoint: str):
@@ -97,7 +97,7 @@ def jump_alerts(marine_stream: DataFrame, out_root: str, checkpoint: str, max_ga
         from haneul.session import checkpoint_dir
         checkpoint_dir(spark)
         if path_exists(spark, readings_path):
-            old = spark.read.parquet(readings_path).join(new.select("obs_day").distinct(), "obs_day", "left_semi")
+            old = spark.read.parquet(readings_path).filter(F.col("obs_day").isin(touched_partitions(new, "obs_day")))
             new = old.select(*new.columns).unionByName(new).groupBy("stn_id", "tm_kst", "obs_day") \
                 .agg(F.max("tw_c").alias("tw_c"))
         # Materialised before the store is rewritten, since it was read from the store.
@@ -106,7 +106,7 @@ def jump_alerts(marine_stream: DataFrame, out_root: str, checkpoint: str, max_ga
         touched = new.select("obs_day").distinct()
         days = touched.unionByName(touched.select(F.date_add("obs_day", 1).alias("obs_day"))).distinct()
         context = days.unionByName(days.select(F.date_sub("obs_day", 1).alias("obs_day"))).distinct()
-        readings = spark.read.parquet(readings_path).join(context, "obs_day", "left_semi")
+        readings = spark.read.parquet(readings_path).filter(F.col("obs_day").isin(touched_partitions(context, "obs_day")))
         alerts = sea_temperature_jumps(readings.select("stn_id", "tm_kst", "tw_c"), max_gap_hours) \
             .withColumn("obs_day", F.to_date("tm_kst")).join(days, "obs_day", "left_semi")
         markers = days.select(F.lit(None).cast("bigint").alias("stn_id"), F.lit(None).cast("timestamp_ntz").alias("prev_tm"),

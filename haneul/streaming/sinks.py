@@ -43,6 +43,12 @@ def read_batches(spark: SparkSession, root: str, schema=None, before: int | None
     return df.drop("batch_id")
 
 
+def touched_partitions(df: DataFrame, partition_col: str) -> list:
+    """The distinct partition values a batch touches (one small value per partition), used as a
+    literal filter so the read of the existing dataset is pruned to those partitions."""
+    return [r[0] for r in df.select(partition_col).distinct().collect()]
+
+
 def upsert_partitions(updates: DataFrame, path: str, keys, partition_col: str | None) -> None:
     """Merge ``updates`` into the Parquet dataset at ``path``, partitioned by ``partition_col``:
     rows with an updated key are replaced, and only partitions the updates touch are rewritten
@@ -59,7 +65,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys, partition_col: str |
     if path_exists(spark, path):
         existing = spark.read.parquet(path)
         if partition_col:
-            existing = existing.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
+            existing = existing.filter(F.col(partition_col).isin(touched_partitions(updates, partition_col)))
         # Aliases keep the two sides apart even when the updates were derived from this dataset.
         e, u = existing.alias("_e"), updates.alias("_u")
         cond = None
