@@ -37,9 +37,13 @@ def comma_tokens(c) -> Column:
 
 def csv_fields(c) -> Column:
     """Fields of one CSV line: split on commas, with optional double quotes around a field
-    that may enclose commas. Quotes are removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(_col(c), F.lit(_CSV_FIELD), 1)
-    return F.transform(raw, _unquote)
+    that may enclose commas. Quotes are removed and doubled quotes undone.
+
+    Lines without a quote take a plain split; only quoted lines pay for the field pattern.
+    """
+    c = _col(c)
+    quoted = F.transform(F.regexp_extract_all(c, F.lit(_CSV_FIELD), 1), _unquote)
+    return F.when(c.contains('"'), quoted).otherwise(F.split(c, ",", -1))
 
 
 def _unquote(f: Column) -> Column:
