@@ -321,3 +321,28 @@ g AS (SELECT *, date_diff('day', a, b) AS span FROM p WHERE date_diff('day', a,
 SELECT stn, CAST(a + INTERVAL (k) DAY AS DATE) AS tm, v0 + (v1 - v0) * k / span AS filled, a AS from_day, b AS to_day
 FROM g, range(1, 4) r(k) WHERE k < span
 """
+
+
+def rain_event_spells(obs: DataFrame, wet: float = 0.1, min_days: int = 2) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive wet days (9-to-9 rainfall of at least ``wet``
+    mm) per station, with the spell's total and wettest day. A day's rainfall is the greatest
+    valid value among its rows, so a repeated day counts once."""
+    rain = F.when(F.col("rn_d99") >= 0, F.col("rn_d99"))
+    days = obs.groupBy("stn", "tm").agg(F.max(rain).alias("day_rain"))
+    hits = days.filter(F.col("day_rain") >= wet)
+    w = Window.partitionBy("stn").orderBy("tm")
+    grouped = hits.withColumn("_run", _day_number("tm") - F.row_number().over(w))
+    out = grouped.groupBy("stn", "_run").agg(
+        F.min("tm").alias("start_day"), F.max("tm").alias("end_day"), F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum("day_rain").alias("total"), F.max("day_rain").alias("peak"),
+    ).filter(F.col("days") >= min_days)
+    return out.select(F.col("stn").cast("bigint").alias("stn"), "start_day", "end_day", "days", "total", "peak")
+
+
+RAIN_EVENT_SPELLS_SQL = """
+WITH d AS (SELECT stn, tm, max(CASE WHEN rn_d99 >= 0 THEN rn_d99 END) AS r FROM surface_obs GROUP BY 1, 2),
+h AS (SELECT stn, tm, r, date_diff('day', DATE '1970-01-01', tm) - row_number() OVER (PARTITION BY stn ORDER BY tm) AS g
+      FROM d WHERE r >= 0.1)
+SELECT stn, min(tm) AS start_day, max(tm) AS end_day, CAST(count(*) AS INTEGER) AS days, sum(r) AS total, max(r) AS peak
+FROM h GROUP BY stn, g HAVING count(*) >= 2
+"""

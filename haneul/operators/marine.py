@@ -199,3 +199,24 @@ SELECT * EXCLUDE (rn) FROM (
         ta_c DESC NULLS LAST, pa_hpa DESC NULLS LAST, hm_percent DESC NULLS LAST, tp DESC NULLS LAST) AS rn
   FROM marine_obs) WHERE rn = 1
 """
+
+
+def marine_monthly_climatology(marine: DataFrame) -> DataFrame:
+    """Long-term monthly means per buoy over all years: plausible sea and air temperature and
+    wave height, after repeated deliveries are reduced to one row."""
+    rows = distinct_rows(marine)
+    return rows.groupBy(F.col("stn_id").cast("bigint").alias("stn_id"), F.month("tm_kst").alias("month")).agg(
+        F.count(F.lit(1)).alias("obs"),
+        F.avg(within("tw_c", -3.0, 40.0)).alias("tw_mean"),
+        F.avg(within("ta_c", -40.0, 45.0)).alias("ta_mean"),
+        F.avg(within("wh_m", 0.0, 25.0)).alias("wh_mean"),
+    )
+
+
+MARINE_MONTHLY_CLIMATOLOGY_SQL = """
+SELECT stn_id, CAST(month(tm_kst) AS INTEGER) AS month, count(*) AS obs,
+       avg(CASE WHEN tw_c BETWEEN -3 AND 40 THEN tw_c END) AS tw_mean,
+       avg(CASE WHEN ta_c BETWEEN -40 AND 45 THEN ta_c END) AS ta_mean,
+       avg(CASE WHEN wh_m BETWEEN 0 AND 25 THEN wh_m END) AS wh_mean
+FROM (SELECT DISTINCT * FROM marine_obs) GROUP BY 1, 2
+"""

@@ -80,3 +80,8 @@ def station_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_fill_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolated daily mean temperature for short reporting gaps."""
     return ops.gap_fill_interpolation(_obs(spark, data_dir))
+
+
+def rain_event_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive wet days per station with their total and peak rainfall."""
+    return ops.rain_event_spells(_obs(spark, data_dir))

@@ -57,3 +57,8 @@ def sea_temperature_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sudden sea-surface temperature changes between consecutive readings."""
     from haneul.operators.sequence import sea_temperature_jumps as jumps
     return jumps(_marine(spark, data_dir))
+
+
+def marine_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-term monthly sea state per buoy."""
+    return ops.marine_monthly_climatology(_marine(spark, data_dir))
