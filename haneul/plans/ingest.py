@@ -11,7 +11,7 @@ from haneul.operators import files as ops
 from haneul.schemas import MARINE_OBS_COLUMNS, ORIGINAL_NAMES, SURFACE_SCHEMA
 from haneul.session import output_root
 from haneul.sources import loads
-from haneul.sources.sinks import replace_table, swap_in_table, table_exists, write_dataset_csv
+from haneul.sources.sinks import replace_table, upsert_table, write_dataset_csv
 from haneul.sources.tables import read_table
 
 STATION_TABLE = "raw_data.station_surface_kor"
@@ -80,20 +80,20 @@ def duplicate_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def surface_upsert(spark: SparkSession, data_dir: str, table: str = SURFACE_KEYED_TABLE) -> DataFrame:
     """Upsert delivered land lines into a station-day table; the last applied delivery wins.
 
-    The table keeps each row's apply order, so a later run merges correctly and a rerun with
-    the same deliveries changes nothing.
+    The table is partitioned by month and keeps each row's apply order, so a later run rewrites
+    only the months it touches, merges correctly, and a rerun with the same deliveries changes
+    nothing.
     """
-    updates = ops.surface_upsert_rows(_lines(spark, data_dir))
-    current = spark.table(table) if table_exists(spark, table) else None
-    merged = ops.apply_upsert(current, updates, ["stn", "tm"], ["applied"])
-    swap_in_table(merged, table)
+    updates = ops.surface_upsert_rows(_lines(spark, data_dir)).withColumn("month", F.date_format("tm", "yyyy-MM"))
+    upsert_table(updates, table, ["stn", "tm"], ["applied"], "month", ops.latest_row_per_key)
     return spark.table(table).select(*SURFACE_SCHEMA.fieldNames())
 
 
 def marine_upsert(spark: SparkSession, data_dir: str, table: str = MARINE_KEYED_TABLE) -> DataFrame:
-    """Upsert marine observations by (station, minute); the latest received version wins."""
-    updates = read_table(spark, data_dir, "marine_obs")
-    current = spark.table(table) if table_exists(spark, table) else None
-    merged = ops.apply_upsert(current, updates, ["stn_id", "tm_kst"], ["received_at"])
-    swap_in_table(merged, table)
+    """Upsert marine observations by (station, minute); the latest received version wins.
+
+    The table is partitioned by observation month, and only the months the input touches are
+    rewritten."""
+    updates = read_table(spark, data_dir, "marine_obs").withColumn("month", F.date_format("tm_kst", "yyyy-MM"))
+    upsert_table(updates, table, ["stn_id", "tm_kst"], ["received_at"], "month", ops.latest_row_per_key)
     return spark.table(table).select(*MARINE_OBS_COLUMNS)

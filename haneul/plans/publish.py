@@ -56,7 +56,8 @@ def year_partitioned_land_table(spark: SparkSession, data_dir: str, table: str =
         rows = rows.filter(F.col("year").isin(*years))
     rows = rows.hint("rebalance", "year")
     if years and spark.catalog.tableExists(table):
-        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        rows.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic") \
+            .insertInto(table, overwrite=True)
     else:
         ensure_database(spark, table)
         rows.write.mode("overwrite").format("parquet").partitionBy("year").saveAsTable(table)

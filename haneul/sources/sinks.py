@@ -8,6 +8,7 @@ whole, a dataset folder as a whole, and a period folder only for the periods bei
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def ensure_database(spark: SparkSession, qualified_name: str) -> None:
@@ -64,3 +65,25 @@ def swap_in_table(df: DataFrame, name: str) -> str:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
     return name
+
+
+def upsert_table(updates: DataFrame, name: str, keys, order_cols, partition_col: str, rows_for_key) -> DataFrame:
+    """Merge ``updates`` into the partitioned table ``name``: per key the row that
+    ``rows_for_key(frame, keys, order_cols)`` picks wins, and only partitions the updates touch
+    are rewritten (dynamic partition overwrite). ``partition_col`` must be a function of the key,
+    so a key always lives in one partition. A rerun with the same updates changes nothing."""
+    spark = updates.sparkSession
+    if not table_exists(spark, name):
+        ensure_database(spark, name)
+        rows_for_key(updates, keys, order_cols).hint("rebalance", partition_col).write.mode("overwrite") \
+            .format("parquet").partitionBy(partition_col).saveAsTable(name)
+        return spark.table(name)
+    from haneul.session import checkpoint_dir
+    checkpoint_dir(spark)
+    days = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    current = spark.table(name)
+    existing = current.filter(F.col(partition_col).isin(days))
+    merged = rows_for_key(existing.unionByName(updates.select(*current.columns)), keys, order_cols)
+    merged.select(*current.columns).checkpoint().hint("rebalance", partition_col) \
+        .write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    return spark.table(name)
