@@ -71,11 +71,12 @@ def upsert_table(updates: DataFrame, name: str, keys, order_cols, partition_col:
     """Merge ``updates`` into the partitioned table ``name``: per key the row that
     ``rows_for_key(frame, keys, order_cols)`` picks wins, and only partitions the updates touch
     are rewritten (dynamic partition overwrite). ``partition_col`` must be a function of the key,
-    so a key always lives in one partition. A rerun with the same updates changes nothing."""
+    so a key always lives in one partition. A rerun with the same updates changes nothing.
+    Rows are grouped by partition before writing, so each partition gets one file per run."""
     spark = updates.sparkSession
     if not table_exists(spark, name):
         ensure_database(spark, name)
-        rows_for_key(updates, keys, order_cols).hint("rebalance", partition_col).write.mode("overwrite") \
+        rows_for_key(updates, keys, order_cols).repartition(partition_col).write.mode("overwrite") \
             .format("parquet").partitionBy(partition_col).saveAsTable(name)
         return spark.table(name)
     from haneul.session import checkpoint_dir
@@ -84,6 +85,6 @@ def upsert_table(updates: DataFrame, name: str, keys, order_cols, partition_col:
     current = spark.table(name)
     existing = current.filter(F.col(partition_col).isin(days))
     merged = rows_for_key(existing.unionByName(updates.select(*current.columns)), keys, order_cols)
-    merged.select(*current.columns).checkpoint().hint("rebalance", partition_col) \
+    merged.select(*current.columns).checkpoint().repartition(partition_col) \
         .write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
     return spark.table(name)
