@@ -49,7 +49,7 @@ def _piece_rule(definition: str) -> str:
     if len(steps) == 1 and steps[0].get("type") == "ByteLevel" and steps[0]["use_regex"] and not steps[0]["add_prefix_space"] and not norms:
         return "led"
     if (len(steps) == 2 and steps[0].get("type") == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
-            and r"[^\s\p{L}\p{N}]+" in str(steps[0]["pattern"]) and steps[1].get("type") == "ByteLevel" and not steps[1]["use_regex"]
+            and r"[^\s\p{L}\p{N}]+" in steps[0]["pattern"].get("Regex", "") and steps[1].get("type") == "ByteLevel" and not steps[1]["use_regex"]
             and [n["type"] for n in norms] == ["NFC", "Replace", "Lowercase"]):
         return "bare"
     return "whole"
