@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haneul.llm import packing, token_store, tokens
+from haneul.llm import packing, token_store, tokens, toxicity
 from haneul.session import checkpoint_dir
 from haneul.sources.tables import read_table
 
@@ -36,3 +36,16 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     found = token_store.read_token_store(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return (found.join(token_store.shard_starts(spark, path), "shard")
             .select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32"))
+
+
+def held_out(doc_id) -> Column:
+    """True for the third of all documents whose labels no classifier sees."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; those of 0.7 and more are predicted toxic."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.train_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
