@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haneul.llm import packing, token_store, tokens, toxicity
+from haneul.llm import decontamination, packing, quality, token_store, tokens, toxicity
 from haneul.session import checkpoint_dir
 from haneul.sources.tables import read_table
 
@@ -49,3 +49,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and from how many items."""
+    found = decontamination.benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct("hits.item_id"))
+    hit = F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1)))
+    return found.select("doc_id", "n_words", F.size(F.array_distinct(hit)).cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    return quality.quality_verdicts(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
