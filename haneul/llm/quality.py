@@ -14,7 +14,7 @@ from haneul.operators.joins import broadcast_if_small
 from haneul.session import checkpoint_dir
 
 WHITE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 POSITION_BITS = 26  # for texts of up to 67 million words
 # The statistics compared, each with the least standard deviation that counts as spread.
 FEATURES = {
@@ -40,35 +40,41 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     elsewhere too. Null and empty texts have none of these.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, WHITE, "") != "")
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "lang", "source",
-        F.filter(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"), lambda word: word != "").alias("words"), lines.alias("lines"),
-        F.length(F.translate(text, WHITE, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"))
-
-    def run(i: Column) -> Column:
-        key = F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))
-        return F.shiftleft(key, POSITION_BITS).bitwiseOR(i.cast("long"))
+        F.split(F.btrim(text, F.lit(WHITE)), "[ \\t\\n\\x0B\\f\\r]+").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t\\n\\x0B\\f\\r]")).alias("lines"),
+        (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"))
 
     # Runs of three words as hash and position in one number, sorted, so that equal runs are neighbours.
-    rows = rows.withColumn("runs", F.when(F.size("words") > 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size("words") - 3), run))))
     position = (1 << POSITION_BITS) - 1
 
-    def same(a: Column, b: Column) -> Column:
-        i, j = a.bitwiseAND(position).cast("int"), b.bitwiseAND(position).cast("int")
-        equal = F.shiftright(a, POSITION_BITS) == F.shiftright(b, POSITION_BITS)
-        for k in range(3):
-            equal = equal & (F.get("words", i + k) == F.get("words", j + k))
-        return F.coalesce(equal, F.lit(False))
+    def both(a: Column, b: Column) -> Column:
+        return F.xxhash64(a, b)
+
+    n_runs = F.greatest(F.size("words") - 2, F.lit(0))
+    rows = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).withColumn("runs", F.sort_array(F.transform(
+        F.zip_with(F.zip_with(F.slice("hashes", F.lit(1), n_runs), F.slice("hashes", F.lit(2), n_runs), both), F.slice("hashes", F.lit(3), n_runs), both),
+        lambda key, i: F.shiftleft(key, POSITION_BITS).bitwiseOR(i.cast("long")))))
+
+    def start(run: Column) -> Column:
+        return run.bitwiseAND(position).cast("int")
+
+    def same_words(pair: Column) -> Column:
+        i, j = start(pair[0]), start(pair[1])
+        return (F.get("words", i) == F.get("words", j)) & (F.get("words", i + 1) == F.get("words", j + 1)) & (F.get("words", i + 2) == F.get("words", j + 2))
 
-    repeated = F.filter("runs", lambda a, i: same(a, F.get("runs", i + 1)) | same(a, F.get("runs", i - 1)))
-    starts = F.sort_array(F.transform(repeated, lambda a: a.bitwiseAND(position)))
-    covered = F.aggregate(starts, F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")), lambda done, at: F.struct(
+    neighbours = F.zip_with("runs", F.slice("runs", F.lit(2), F.greatest(F.size("runs"), F.lit(1))),
+                            lambda a, b: F.when(a.bitwiseXOR(b).between(0, position), F.array(a, b)))
+    pairs = F.transform(F.filter(F.array_compact(neighbours), same_words), lambda pair: F.transform(pair, start))
+    starts = F.sort_array(F.array_distinct(F.flatten(pairs)))
+    covered = F.aggregate(starts, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda done, at: F.struct(
         (done["n"] + at + 3 - F.greatest(done["end"], at)).alias("n"), (at + 3).alias("end")))["n"]
+    n_words = F.when(F.get("words", F.lit(0)) == "", 0).otherwise(F.size("words"))
     return rows.select(
-        "doc_id", "lang", "source", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols", F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+        "doc_id", "lang", "source", n_words.cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        "n_symbols", F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        covered.cast("long").alias("n_repeat_words"))
 
 
 def _triangle() -> list[tuple[int, int]]:
