@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haneul.llm import decontamination, packing, quality, token_store, tokens, toxicity
+from haneul.llm import decontamination, jaccard, packing, quality, token_store, tokens, toxicity
 from haneul.session import checkpoint_dir
 from haneul.sources.tables import read_table
 
@@ -64,3 +64,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every document and whether the quality rules keep it."""
     return quality.quality_verdicts(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences, directly or through others."""
+    return jaccard.similar_documents(read_table(spark, data_dir, "documents"), n=3, over=90, under=100)
