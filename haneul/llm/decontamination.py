@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haneul.llm.words import BASE, WordHashes, mix
 from haneul.session import checkpoint_dir
 
 SPAN, GRAM = 10, 5
@@ -20,38 +21,6 @@ SPAN, GRAM = 10, 5
 FILTER_BITS = 22
 # ASCII letters in lower case, digits and all bytes beyond ASCII are kept; the rest separates words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(29))
-
-
-def _powers(n: int, base: int) -> np.ndarray:
-    factors = np.full(n, base & 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
-    factors[:1] = 1
-    return np.multiply.accumulate(factors)
-
-
-class WordHashes:
-    """Hashes of a text's words, for texts up to the longest seen so far without new tables."""
-
-    def __init__(self):
-        self.up = self.down = np.ones(1, dtype=np.uint64)
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        data = np.frombuffer((text or "").encode("utf-8", "replace").translate(WORD_BYTES), dtype=np.uint8)
-        if len(data) >= len(self.up):
-            self.up = _powers(2 * len(data) + 1, int(BASE))
-            self.down = _powers(2 * len(data) + 1, pow(int(BASE), -1, 1 << 64))
-        inside = np.zeros(len(data) + 2, dtype=np.int8)
-        inside[1:-1] = data != 32
-        edges = np.flatnonzero(np.diff(inside))
-        starts, ends = edges[::2], edges[1::2]
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[:len(data)], out=sums[1:])
-        return _mix((sums[ends] - sums[starts]) * self.down[starts])
 
 
 def _runs(words: np.ndarray, n: int) -> np.ndarray:
@@ -59,7 +28,7 @@ def _runs(words: np.ndarray, n: int) -> np.ndarray:
     h = np.zeros(max(0, len(words) - n + 1), dtype=np.uint64)
     for i in range(n):
         h = h * BASE + words[i:i + len(h)]
-    return _mix(h)
+    return mix(h)
 
 
 def fingerprints(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +70,7 @@ def _item_keys(items: DataFrame) -> DataFrame:
     schema = pa.schema([("hash", pa.int64()), ("item_id", pa.string()), ("item_n", pa.int32()), ("item_around", pa.binary())])
 
     def read(batches):
-        hashes = WordHashes()
+        hashes = WordHashes(WORD_BYTES)
         for batch in batches:
             rows = []
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -136,7 +105,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
         [("hash", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("around", pa.binary())])))])
 
     def read(batches):
-        hashes, wanted = WordHashes(), np.unpackbits(shared.value).astype(bool)
+        hashes, wanted = WordHashes(WORD_BYTES), np.unpackbits(shared.value).astype(bool)
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part, n_words, found = batch.slice(i, 500), [], []

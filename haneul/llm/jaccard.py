@@ -22,41 +22,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haneul.llm.graph import connected
+from haneul.llm.words import BASE, WordHashes, mix
 from haneul.operators.joins import broadcast_if_small
 from haneul.session import checkpoint_dir
 
-UPPER = {c: c + 32 for c in range(65, 91)}
 SPACES = bytes(32 if b in (9, 10, 11, 12, 13, 32) else b + 32 if 65 <= b <= 90 else b for b in range(256))
-BASE = np.uint64(0x9E3779B97F4A7C15)
 # N-grams that one search holds on either side.
 BLOCK_GRAMS = 1_500_000
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(29))
-
-
 class GramSets:
     """Sorted hashes of a text's distinct word n-grams."""
 
     def __init__(self, n: int):
-        self.n, self.words = n, {}
+        self.n, self.hashes = n, WordHashes(SPACES)
 
     def __call__(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode("utf-8", "replace").translate(SPACES).split()
-        if not words:
-            return np.empty(0, np.uint64)
-        if len(self.words) > 500_000:
-            self.words.clear()
-        known = self.words
-        for word in set(words) - known.keys():
-            known[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        h = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        h = self.hashes(text)
+        if not len(h):
+            return h
         n = min(self.n, len(h))
         grams = np.full(len(h) - n + 1, n, dtype=np.uint64)
         for i in range(n):
-            grams = _mix(grams * BASE + h[i:i + len(grams)])
+            grams = mix(grams * BASE + h[i:i + len(grams)])
         return np.unique(grams)
 
 
@@ -78,13 +66,13 @@ def _parts(grams: np.ndarray, over: int, under: int) -> np.ndarray:
         differ = 2 * most * (under - over) // (under + over)
         if differ:
             n = np.uint64(differ + 1)
-            part = (_mix(grams + np.uint64(c)) % n).astype(np.int64)
+            part = (mix(grams + np.uint64(c)) % n).astype(np.int64)
             order = np.argsort(part, kind="stable")
             present, first = np.unique(part[order], return_index=True)
             sums = np.zeros(differ + 1, dtype=np.uint64)
-            sums[present] = np.add.reduceat(_mix(grams ^ BASE)[order], first)
+            sums[present] = np.add.reduceat(mix(grams ^ BASE)[order], first)
             # An empty part says nothing unless both sets have it empty, so it counts as a part as well.
-            out.append(_mix(sums + _mix(np.arange(differ + 1, dtype=np.uint64) * BASE + np.uint64(c))))
+            out.append(mix(sums + mix(np.arange(differ + 1, dtype=np.uint64) * BASE + np.uint64(c))))
     return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64)
 
 
