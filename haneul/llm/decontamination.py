@@ -8,12 +8,16 @@ word by word over the ``span`` words around it. Items shorter than ``span`` word
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haneul.llm.words import BASE, WordHashes, mix
+from haneul.operators.joins import broadcast_if_small
 from haneul.session import checkpoint_dir
 
 SPAN, GRAM = 10, 5
@@ -21,6 +25,8 @@ SPAN, GRAM = 10, 5
 FILTER_BITS = 22
 # ASCII letters in lower case, digits and all bytes beyond ASCII are kept; the rest separates words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+# The same words in a text.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def _runs(words: np.ndarray, n: int) -> np.ndarray:
@@ -135,3 +141,30 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
         for i in range(SPAN - GRAM + 1))))
     hits = joined.select("doc_id", "n_words", F.when(F.col("item_n") > 0, whole).when(F.col("item_n") == 0, spans).alias("hits"))
     return hits.groupBy("doc_id", "n_words").agg(F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"))
+
+
+def cut_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """``docs`` without the words that ``hits`` (see ``benchmark_hits``) name, and with ``found``, null where nothing was cut.
+
+    What separates words stays, other than around a cut passage, where one space takes its place.
+    Documents without hits, null ones included, stay as they are.
+    """
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, found: pd.Series) -> pd.Series:
+        out = []
+        for t, stretches in zip(text, found):
+            if stretches is None:
+                out.append(t)
+                continue
+            gone = {i for s in stretches for i in range(s["start"], s["start"] + s["length"])}
+            parts, at, last = [], 0, -2
+            for i, word in enumerate(WORD.finditer(t)):
+                if i in gone:
+                    parts.append(t[at:word.start()] if last != i - 1 else " ")
+                    at, last = word.end(), i
+            out.append("".join(parts) + t[at:])
+        return pd.Series(out)
+
+    wanted = hits.where(F.size("hits") > 0).select("doc_id", F.transform("hits", lambda h: F.struct(h["start"].alias("start"), h["length"].alias("length"))).alias("found"))
+    joined = docs.join(broadcast_if_small(wanted.checkpoint()), "doc_id", "left")
+    return joined.withColumn("text", cut("text", "found"))

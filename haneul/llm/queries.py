@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haneul.llm import decontamination, jaccard, packing, quality, token_store, tokens, toxicity
+from haneul.llm import decontamination, jaccard, main_text, packing, quality, token_store, tokens, toxicity
 from haneul.session import checkpoint_dir
 from haneul.sources.tables import read_table
 
@@ -69,3 +69,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences, directly or through others."""
     return jaccard.similar_documents(read_table(spark, data_dir, "documents"), n=3, over=90, under=100)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
