@@ -18,10 +18,10 @@ SYMBOLS = "[#*$%&|<>]"
 POSITION_BITS = 26  # for texts of up to 67 million words
 # The statistics compared, each with the least standard deviation that counts as spread.
 FEATURES = {
-    "word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.1),
-    "symbols": (F.log1p(100 * F.col("n_symbols") / F.col("n_words")), 0.3),
-    "repeated_lines": (F.log1p(10 * F.col("n_dup_lines") / F.col("n_lines")), 0.5),
-    "repeated_words": (F.log1p(10 * F.col("n_repeat_words") / F.col("n_words")), 0.4),
+    "ln(word_chars / n_words)": 0.1,
+    "ln(1 + 100 * n_symbols / n_words)": 0.3,
+    "ln(1 + 10 * n_dup_lines / n_lines)": 0.5,
+    "ln(1 + 10 * n_repeat_words / n_words)": 0.4,
 }
 N = len(FEATURES)
 GROUP = ["lang", "source_pool"]
@@ -101,7 +101,7 @@ def _measured(rows: DataFrame, stats: DataFrame) -> DataFrame:
 
 def _spread(rows: DataFrame, factor: float) -> DataFrame:
     """Centre and covariance of each group, never below the least spread that counts."""
-    floors = [floor for _, floor in FEATURES.values()]
+    floors = list(FEATURES.values())
     return _with_root(rows.groupBy(*GROUP).agg(
         *(F.avg(f"x_{i}").alias(f"m_{i}") for i in range(N)),
         *((factor * F.covar_pop(f"x_{i}", f"x_{j}") + (floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i, j in _triangle())))
@@ -114,7 +114,7 @@ def typical_documents(rows: DataFrame) -> DataFrame:
     last estimate for as long as that makes a group's determinant smaller.
     """
     medians = broadcast_if_small(rows.groupBy(*GROUP).agg(*(F.percentile_approx(f"x_{i}", 0.5, 10_000).alias(f"m_{i}") for i in range(N))))
-    scale = [floor for _, floor in FEATURES.values()]
+    scale = list(FEATURES.values())
     near = rows.join(medians, GROUP).withColumn(
         "distance", sum((((F.col(f"x_{i}") - F.col(f"m_{i}")) / scale[i]) ** 2 for i in range(N)), F.lit(0.0))).select(*rows.columns, "distance")
     best = None
@@ -146,7 +146,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     passed = named.where(~F.col("base_failed"))
     large = passed.groupBy("lang", "source").count().where(F.col("count") >= SMALLEST_GROUP).select("lang", "source", F.col("source").alias("source_pool"))
     measured = (passed.join(broadcast_if_small(large), ["lang", "source"], "left").withColumn("source_pool", F.coalesce("source_pool", F.lit("(few)")))
-                .select("doc_id", "n_words", *GROUP, *(x.alias(f"x_{i}") for i, (x, _) in enumerate(FEATURES.values()))).checkpoint())
+                .select("doc_id", "n_words", *GROUP, *(F.expr(x).alias(f"x_{i}") for i, x in enumerate(FEATURES))).checkpoint())
     found = _measured(measured, typical_documents(measured)).select("doc_id", "distance")
     return (rows.join(found, "doc_id", "left")
             .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF)))
