@@ -13,7 +13,7 @@ BOM = "﻿"
 
 # One CSV field after a separator: a double-quoted field (quotes doubled inside) that ends at a
 # comma or the end of the line, or any run of non-comma characters.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def _col(c) -> Column:
@@ -42,7 +42,7 @@ def csv_fields(c) -> Column:
     Lines without a quote take a plain split; only quoted lines pay for the field pattern.
     """
     c = _col(c)
-    quoted = F.transform(F.regexp_extract_all(c, F.lit(_CSV_FIELD), 1), _unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_CSV_FIELD), 1), _unquote)
     return F.when(c.contains('"'), quoted).otherwise(F.split(c, ",", -1))
 
 
@@ -78,7 +78,9 @@ def parse_int(c) -> Column:
 
 
 def parse_double(c) -> Column:
-    return _col(c).try_cast("double")
+    """A plain decimal number, with an exponent if need be; anything else (a type suffix, padding) is null."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
 
 
 def parse_compact_date(c) -> Column:

@@ -111,7 +111,7 @@ def nearest(left: DataFrame, right: DataFrame, left_key, right_id: str, left_pos
     return found
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node key reachable through ``edges``.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (taken both ways). Each
@@ -124,7 +124,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via = both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("nl")), "src") \
             .groupBy(F.col("dst").alias("node")).agg(F.min("nl").alias("nb"))
         step = labels.join(via, "node", "left").select(
@@ -136,5 +136,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         changed = hop.join(old, hop.node == old.o_node).filter(F.col("label") != F.col("o_label")).limit(1).count()
         labels = hop
         if not changed:
-            break
-    return labels
+            return labels

@@ -66,7 +66,8 @@ def station_versions(marine: DataFrame) -> DataFrame:
     """
     attrs = ["stn_ko", "lon_deg", "lat_deg"]
     order = ["tm_kst", "received_at", *attrs]
-    rows = marine.select("stn_id", *order)
+    # Exact repeats have no order among themselves, so they count as one row with a number of copies.
+    rows = marine.groupBy("stn_id", *order).agg(F.count(F.lit(1)).alias("_copies"))
     n = with_neighbours(rows, "stn_id", F.to_date("tm_kst"), order, attrs, ["tm_kst"])
     same = F.lit(True)
     for a in attrs:
@@ -79,7 +80,7 @@ def station_versions(marine: DataFrame) -> DataFrame:
     versions = numbered.groupBy("stn_id", "_version").agg(
         F.min_by(F.struct(*attrs, F.col("tm_kst").alias("valid_from")), ordering).alias("_f"),
         F.max_by(F.col("next_tm_kst"), ordering).alias("valid_to"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("_copies").alias("rows"),
     )
     return versions.select(F.col("stn_id").cast("bigint").alias("stn_id"), "_f.stn_ko", "_f.lon_deg", "_f.lat_deg",
                            "_f.valid_from", "valid_to", "rows")

@@ -3,6 +3,8 @@ repeated deliveries and keyed upserts."""
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,23 +79,30 @@ def duplicate_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_file_deliveries(_lines(spark, data_dir))
 
 
-def surface_upsert(spark: SparkSession, data_dir: str, table: str = SURFACE_KEYED_TABLE) -> DataFrame:
+def _keyed_table(name: str, data_dir: str) -> str:
+    """Each data folder has a keyed table of its own."""
+    return f"{name}_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
+def surface_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert delivered land lines into a station-day table; the last applied delivery wins.
 
     The table is partitioned by month and keeps each row's apply order, so a later run rewrites
     only the months it touches, merges correctly, and a rerun with the same deliveries changes
     nothing.
     """
+    table = table or _keyed_table(SURFACE_KEYED_TABLE, data_dir)
     updates = ops.surface_upsert_rows(_lines(spark, data_dir)).withColumn("month", F.date_format("tm", "yyyy-MM"))
     upsert_table(updates, table, ["stn", "tm"], ["applied"], "month", ops.latest_row_per_key)
     return spark.table(table).select(*SURFACE_SCHEMA.fieldNames())
 
 
-def marine_upsert(spark: SparkSession, data_dir: str, table: str = MARINE_KEYED_TABLE) -> DataFrame:
+def marine_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert marine observations by (station, minute); the latest received version wins.
 
     The table is partitioned by observation month, and only the months the input touches are
     rewritten."""
+    table = table or _keyed_table(MARINE_KEYED_TABLE, data_dir)
     updates = read_table(spark, data_dir, "marine_obs").withColumn("month", F.date_format("tm_kst", "yyyy-MM"))
     upsert_table(updates, table, ["stn_id", "tm_kst"], ["received_at"], "month", ops.latest_row_per_key)
     return spark.table(table).select(*MARINE_OBS_COLUMNS)

@@ -11,7 +11,7 @@ from haneul.operators import analytics as analytics_ops
 from haneul.operators import publish as ops
 from haneul.schemas import SURFACE_COLUMNS, SURFACE_DAILY_LABELS
 from haneul.session import output_root
-from haneul.sources.sinks import ensure_database, replace_table, write_period_csv as write_period_folders
+from haneul.sources.sinks import find_table, replace_table, write_period_csv as write_period_folders
 from haneul.sources.tables import read_table
 
 REMOTE_MANIFEST_TABLE = "raw_data.remote_manifest"
@@ -55,12 +55,11 @@ def year_partitioned_land_table(spark: SparkSession, data_dir: str, table: str =
     if years:
         rows = rows.filter(F.col("year").isin(*years))
     rows = rows.hint("rebalance", "year")
-    if years and spark.catalog.tableExists(table):
+    if years and find_table(spark, table, rows.schema, ["year"]):
         rows.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic") \
             .insertInto(table, overwrite=True)
     else:
-        ensure_database(spark, table)
-        rows.write.mode("overwrite").format("parquet").partitionBy("year").saveAsTable(table)
+        replace_table(rows, table, ["year"])
     return spark.table(table).groupBy("year").agg(F.count(F.lit(1)).alias("rows")).orderBy("year")
 
 

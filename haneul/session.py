@@ -25,11 +25,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "haneul",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs rely on."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs rely on.
+
+    The number of shuffle partitions stays the cluster's own unless given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -7,8 +7,10 @@ whole, a dataset folder as a whole, and a period folder only for the periods bei
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def ensure_database(spark: SparkSession, qualified_name: str) -> None:
@@ -17,15 +19,45 @@ def ensure_database(spark: SparkSession, qualified_name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
 
 
+def table_path(spark: SparkSession, name: str) -> str:
+    """The folder of a saved table. It is fixed, so that a later session finds what an earlier one wrote."""
+    database, _, table = name.rpartition(".")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database or 'default'}.db/{table}"
+
+
 def replace_table(df: DataFrame, name: str, partition_by=None) -> str:
-    """Create or fully replace a managed table from a DataFrame; returns the table name."""
+    """Create or fully replace a table from a DataFrame; returns the table name.
+
+    The session catalog may have forgotten a table whose folder is still there; it is replaced too.
+    """
     spark = df.sparkSession
+    path = table_path(spark, name)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*(partition_by or [])).parquet(path)
+    register_table(spark, name, df.schema, partition_by)
+    return name
+
+
+def register_table(spark: SparkSession, name: str, schema: StructType, partition_by=None) -> None:
+    """Make the catalog's entry of a table say what its folder holds."""
     ensure_database(spark, name)
-    writer = df.write.mode("overwrite").format("parquet")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{table_path(spark, name)}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return name
+        spark.catalog.recoverPartitions(name)
+
+
+def find_table(spark: SparkSession, name: str, schema: StructType, partition_by=None) -> bool:
+    """True if a saved table exists; one that only the catalog has forgotten is registered again."""
+    if spark.catalog.tableExists(name):
+        return True
+    try:
+        spark.read.schema(schema).parquet(table_path(spark, name))
+    except AnalysisException:
+        return False
+    register_table(spark, name, schema, partition_by)
+    return True
 
 
 def write_dataset_csv(df: DataFrame, path: str) -> str:
@@ -35,7 +67,8 @@ def write_dataset_csv(df: DataFrame, path: str) -> str:
     a quote.
     """
     (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-       .option("emptyValue", "").option("nullValue", "").csv(path))
+       .option("emptyValue", "").option("nullValue", "").option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
@@ -46,45 +79,29 @@ def write_period_csv(df: DataFrame, path: str, period_col: str = "period") -> st
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .option("header", True).option("encoding", "UTF-8")
-       .option("emptyValue", "").option("nullValue", "")
+       .option("emptyValue", "").option("nullValue", "").option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .partitionBy(period_col).csv(path))
     return path
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
-def swap_in_table(df: DataFrame, name: str) -> str:
-    """Replace table ``name`` with ``df`` even when ``df`` reads from it: the new contents are
-    written in full to a staging table first, and only then take the table's name."""
-    spark = df.sparkSession
-    staging = f"{name}__staging"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    replace_table(df, staging)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    return name
-
-
 def upsert_table(updates: DataFrame, name: str, keys, order_cols, partition_col: str, rows_for_key) -> DataFrame:
     """Merge ``updates`` into the partitioned table ``name``: per key the row that
     ``rows_for_key(frame, keys, order_cols)`` picks wins, and only partitions the updates touch
     are rewritten (dynamic partition overwrite). ``partition_col`` must be a function of the key,
     so a key always lives in one partition. A rerun with the same updates changes nothing.
-    Rows are grouped by partition before writing, so each partition gets one file per run."""
+    Rows without a partition value are kept like any others. A large partition is written by several
+    tasks."""
     spark = updates.sparkSession
-    if not table_exists(spark, name):
-        ensure_database(spark, name)
-        rows_for_key(updates, keys, order_cols).repartition(partition_col).write.mode("overwrite") \
-            .format("parquet").partitionBy(partition_col).saveAsTable(name)
+    if not find_table(spark, name, updates.schema, [partition_col]):
+        replace_table(rows_for_key(updates, keys, order_cols).hint("rebalance", partition_col), name, [partition_col])
         return spark.table(name)
     from haneul.session import checkpoint_dir
     checkpoint_dir(spark)
-    days = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    touched = updates.select(F.col(partition_col).alias("_touched")).distinct()
     current = spark.table(name)
-    existing = current.filter(F.col(partition_col).isin(days))
+    existing = current.join(touched, F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi")
     merged = rows_for_key(existing.unionByName(updates.select(*current.columns)), keys, order_cols)
-    merged.select(*current.columns).checkpoint().repartition(partition_col) \
+    merged.select(*current.columns).checkpoint().hint("rebalance", partition_col) \
         .write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
     return spark.table(name)
