@@ -14,6 +14,7 @@ Similarity limits are fractions ``over / under``, compared in whole numbers.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -137,7 +138,7 @@ def similar_documents(docs: DataFrame, n: int = 5, over: int = 80, under: int =
                     pa.array([hashlib.md5(s.tobytes()).digest() if len(s) else None for s in found], pa.binary()),
                     pa.array([_parts(s, over, under) for s in found], pa.list_(pa.int64()))], names=["doc_id", "n", "key", "parts"])
 
-    path = f"{checkpoint_dir(spark)}/gram-sets-{spark.sparkContext.applicationId}-{id(texts)}"
+    path = f"{checkpoint_dir(spark)}/gram-sets-{uuid.uuid4().hex}"
     texts.mapInArrow(describe, "doc_id long, n long, key binary, parts array<long>").write.mode("error").parquet(path)
     described = spark.read.parquet(path)
     classes = (described.where("n > 0").groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("copies"))
