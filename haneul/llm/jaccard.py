@@ -30,6 +30,8 @@ from haneul.session import checkpoint_dir
 SPACES = bytes(32 if b in (9, 10, 11, 12, 13, 32) else b + 32 if 65 <= b <= 90 else b for b in range(256))
 # N-grams that one search holds on either side.
 BLOCK_GRAMS = 1_500_000
+# Ways to deal a small set into parts, as long as some part stays empty.
+MOST_DEALS = 10
 
 
 class GramSets:
@@ -62,21 +64,64 @@ def _parts(grams: np.ndarray, over: int, under: int) -> np.ndarray:
     if not len(grams):
         return np.empty(0, np.int64)
     number, top = _size_class(len(grams), over, under)
-    out = []
+    sums_of, out = mix(grams ^ BASE), []
     for c, most in ((number, top), (number + 1, max(top + 1, top * under // over))):
         differ = 2 * most * (under - over) // (under + over)
-        if differ:
-            n = np.uint64(differ + 1)
-            part = (mix(grams + np.uint64(c)) % n).astype(np.int64)
+        if not differ:
+            continue
+        # Two similar sets fail to share a part with n-grams only if all their equal parts are empty, so both
+        # then take part in another deal. Few parts need more deals; with many, chances are below 1e-9.
+        deals = 1 if differ >= 32 else 2 if differ >= 12 else MOST_DEALS
+        for deal in range(deals):
+            label = mix(np.array([c * MOST_DEALS + deal + 1], dtype=np.uint64))
+            part = (mix(grams + label) % np.uint64(differ + 1)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             present, first = np.unique(part[order], return_index=True)
             sums = np.zeros(differ + 1, dtype=np.uint64)
-            sums[present] = np.add.reduceat(mix(grams ^ BASE)[order], first)
-            # An empty part says nothing unless both sets have it empty, so it counts as a part as well.
-            out.append(mix(sums + mix(np.arange(differ + 1, dtype=np.uint64) * BASE + np.uint64(c))))
+            sums[present] = np.add.reduceat(sums_of[order], first)
+            # The last deal counts empty parts as well, which makes it certain.
+            told = np.arange(differ + 1) if deal == MOST_DEALS - 1 else present
+            out.append(mix(sums[told] + mix(told.astype(np.uint64) * BASE + label)))
+            if len(present) > differ:
+                break
     return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64)
 
 
+def _sharing(posted: DataFrame) -> DataFrame:
+    """Ties each doc_id to the lowest one (``low``) that has a part in common with it.
+
+    Rows are sorted by part over all tasks and moved only once. The holders of a very common part may
+    fill several tasks: each ties its own, and the parts at the borders of tasks are tied afterwards.
+    """
+    def tie(batches):
+        part = low = None
+
+        def rows(ids, lows, parts):
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids, lows, parts)], names=["doc_id", "low", "part"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            parts, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            if part is None:
+                part, low = parts[0], ids[0]
+                yield rows([low], [None], [part])
+            begins = np.concatenate([[parts[0] != part], parts[1:] != parts[:-1]])
+            begun = np.maximum.accumulate(np.where(begins, np.arange(len(parts)), -1))
+            lows = np.where(begun < 0, low, ids[begun])
+            part, low = parts[-1], lows[-1]
+            pairs = np.unique(np.stack([ids, lows], axis=1)[ids != lows], axis=0)
+            yield rows(pairs[:, 0], pairs[:, 1], [None] * len(pairs))
+        if part is not None:
+            yield rows([low], [None], [part])
+
+    ordered = posted.select("part", "doc_id").repartitionByRange("part", "doc_id").sortWithinPartitions("part", "doc_id")
+    tied = ordered.mapInArrow(tie, "doc_id long, low long, part long").distinct().checkpoint()
+    borders = tied.where("part is not null").select("part", "doc_id")
+    across = borders.join(borders.groupBy("part").agg(F.min("doc_id").alias("low")), "part").where("doc_id <> low")
+    return tied.where("part is null").select("doc_id", "low").union(across.select("doc_id", "low")).distinct()
+
+
 def search(left: list[np.ndarray], right: list[np.ndarray], over: int, under: int) -> list[np.ndarray]:
     """For each set of ``left`` the places in ``right`` of all sets at least ``over / under`` similar to it."""
     sizes = np.array([len(s) for s in right])
@@ -144,13 +189,10 @@ def similar_documents(docs: DataFrame, n: int = 5, over: int = 80, under: int =
     classes = (described.where("n > 0").groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("copies"))
                .select("key", "first.*", "copies").checkpoint())
 
-    # One row for each part of each class; parts that no other class has are dropped.
-    posted = described.select("doc_id", "key", F.explode("parts").alias("part"))
-    shared = posted.groupBy("part").agg(F.min("doc_id").alias("low"), F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b").select("part", "low")
-    ties = posted.join(shared, "part").select("key", "low").distinct().join(described.select(F.col("doc_id").alias("low"), F.col("key").alias("low_key")), "low")
-    ties = ties.select("key", F.col("low_key")).where("key <> low_key").distinct()
-    first = classes.select("key", F.col("doc_id").alias("a"))
-    near = connected(ties.join(first, "key").join(first.select(F.col("key").alias("low_key"), F.col("a").alias("b")), "low_key").select("a", "b"))
+    posted = described.where("doc_id is not null").select(F.explode("parts").alias("part"), "doc_id")
+    of_class = described.join(classes.select("key", F.col("doc_id").alias("a")), "key").select("doc_id", "a")
+    near = connected(_sharing(posted).join(of_class, "doc_id")
+                     .join(of_class.select(F.col("doc_id").alias("low"), F.col("a").alias("b")), "low").select("a", "b"))
 
     members = classes.join(near, F.col("doc_id") == F.col("node")).select("doc_id", "n", "copies", F.col("component").alias("area"))
     areas = members.groupBy("area").agg(F.sum("n").alias("grams")).withColumn("blocks", F.ceil(F.col("grams") / BLOCK_GRAMS))

@@ -108,6 +108,29 @@ def test_linked_documents_equal_all_pairs(spark):
     assert got == {i: (len(sets[i]), root[i], links[i]) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("over", [80, 90])
+def test_similar_sets_share_a_part_and_unlike_ones_do_not(over):
+    rng = np.random.default_rng(5)
+    unlike = 0
+    for size in [*range(1, 60), *range(60, 400, 7)] * 4:
+        grams = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        lost = len(grams) * (100 - over) // 100  # as many as a similar set can lack
+        a, b, c = (set(jaccard._parts(x, over, 100).tolist()) for x in (grams, np.sort(rng.permutation(grams)[lost:]), grams ^ np.uint64(1)))
+        assert a & b or not lost
+        unlike += bool(a & c)
+    assert unlike <= 4
+
+
+def test_holders_of_a_common_part_are_tied_across_tasks(spark):
+    rows = [(7, i) for i in range(3000)] + [(8, 5000), (9, 5001), (9, 5002)]
+    tied = jaccard._sharing(spark.createDataFrame(rows, "part long, doc_id long")).collect()
+    low = {r["doc_id"]: r["low"] for r in sorted(tied, key=lambda r: -r["low"])}
+
+    def lowest(i):
+        return lowest(low[i]) if i in low else i
+    assert {lowest(i) for i in range(3000)} == {0} and lowest(5002) == 5001 and 5000 not in low
+
+
 def test_benchmark_hits_find_long_and_short_items(spark):
     words = [f"w{i}" for i in range(40)]
     items = spark.createDataFrame([(1, " ".join(words[:15])), (2, "short Item"), (3, None), (4, "")], "item_id long, text string")
