@@ -2,8 +2,8 @@
 
 The input is a stream of delivered lines (file_path, line_no, line, arrived_at, line_id) in
 arrival order; a delivery is all lines sharing a path and an arrival time. Each path is taken
-once, at its earliest delivery, and loaded exactly as the batch loads load one file. Every
-micro-batch writes its rows, rejects and taken paths to its own folder, so a restart from the
+once, at its earliest delivery, and loaded exactly as the batch loads load one file. The lines of
+that delivery may arrive over several micro-batches, its header first. Every micro-batch writes its rows, rejects and taken paths to its own folder, so a restart from the
 checkpoint neither repeats nor skips a file.
 """
 
@@ -21,20 +21,27 @@ LOADERS = {"marine": loads.load_marine, "surface": loads.load_surface, "station"
 
 def start_file_ingest(lines_stream: DataFrame, feed: str, out_root: str, checkpoint: str):
     """Start ingesting one feed's files from ``lines_stream``; processes what is available and
-    stops. Outputs under ``out_root``: ``table`` (typed rows), ``rejects`` and ``taken``."""
+    stops. Outputs under ``out_root``: ``table`` (typed rows), ``rejects``, ``headers`` and ``taken``."""
     loader = LOADERS[feed.lower()]
     spark = lines_stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        first = earliest_deliveries(csv_lines(batch, feed))
+        lines = csv_lines(batch, feed)
         taken = read_batches(spark, f"{out_root}/taken", before=batch_id)
-        if taken is not None:
-            first = first.join(taken.select("file_path").distinct(), "file_path", "left_anti")
-        first = first.persist()
-        accepted, rejected = loader(first)
+        if taken is None:
+            first = loaded = earliest_deliveries(lines).persist()
+        else:
+            taken = taken.distinct()
+            later = lines.join(taken, ["file_path", "arrived_at"], "left_semi")
+            first = earliest_deliveries(lines.join(taken, "file_path", "left_anti")).unionByName(later).persist()
+            # Later lines of a delivery are read by the header that came before them.
+            headers = read_batches(spark, f"{out_root}/headers", before=batch_id)
+            loaded = first.unionByName(headers.join(later.select("file_path").distinct(), "file_path", "left_semi"))
+        accepted, rejected = loader(loaded)
         write_batch_folder(accepted, f"{out_root}/table", batch_id)
         write_batch_folder(rejected, f"{out_root}/rejects", batch_id)
+        write_batch_folder(first.filter(F.col("line_no") == 1), f"{out_root}/headers", batch_id)
         write_batch_folder(first.select("file_path", "arrived_at").distinct(), f"{out_root}/taken", batch_id)
         first.unpersist()
         batch.unpersist()

@@ -116,3 +116,17 @@ def test_file_ingest_takes_each_path_once(spark, tmp_path):
     assert sorted(r.tw_c for r in got.collect()) == [15.0, 15.0]
     rejects = ingest.ingested_rejects(spark, str(tmp_path / "out"))
     assert [(r.line_no, r.reason) for r in rejects.collect()] == [(3, "field_count")]
+
+
+def test_file_ingest_keeps_later_lines_of_a_delivery(spark, tmp_path):
+    # Made-up rows; the header of this file names its columns in another order.
+    header = "STN_ID,TM_KST,STN_KO,LON_deg,LAT_deg,WH_m,WD_deg,WS_m/s,WS_GST,TW_C,TA_C,PA_hPa,HM_%"
+    path, schema = "landing/b1/marine/202001011400.csv", "line_id bigint, file_path string, line_no int, line string, arrived_at timestamp_ntz"
+    rows = [(i, path, i, header if i == 1 else f"{i},202001011400,가람,127.0,37.0,1.0,90,3.0,5.0,15.0,10.0,1010.0,-99", T(2020, 1, 2)) for i in range(1, 5)]
+    root = str(tmp_path / "in")
+    for wave, part in enumerate((rows[:2], rows[2:3], rows[3:])):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{root}/wave={wave}")
+        stream = spark.readStream.schema(schema).parquet(f"{root}/wave=*")
+        got = ingest.ingest_files(stream, "marine", str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert sorted(r.stn_id for r in got.collect()) == [2, 3, 4]
+    assert ingest.ingested_rejects(spark, str(tmp_path / "out")).count() == 0
