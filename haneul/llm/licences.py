@@ -1,7 +1,8 @@
 """The licence of every file: from its own notice, else from the nearest licence file above it.
 
-Passages that speak of a licence are compared with standard notices by the cosine of their TF-IDF
-vectors. Files without a notice take the licence of the closest directory that has a licence file,
+A file that holds most of a licence's full text or of its standard source header has that licence. In
+other files, passages that speak of a licence are compared with short notices by the cosine of their
+TF-IDF vectors. Files without a notice take the licence of the closest directory that has a licence file,
 found by joins on directory paths.
 """
 
@@ -9,7 +10,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from importlib.resources import files as package_files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +20,29 @@ from pyspark.sql import functions as F
 from haneul.operators.joins import broadcast_if_small
 from haneul.session import checkpoint_dir
 
-# Standard notices by SPDX identifier.
+GNU_HEADER = ("is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
+              "either version {} of the License, or (at your option) any later version.")
+GNU_HEADER_ONLY = "redistribute it and/or modify it under the terms of the GNU {} version {} as published by the Free Software Foundation"
+GNU_LICENCES = {"GPL-1.0": ("General Public License", "1"), "GPL-2.0": ("General Public License", "2"), "GPL-3.0": ("General Public License", "3"),
+                "LGPL-2.0": ("Library General Public License", "2"), "LGPL-2.1": ("Lesser General Public License", "2.1"),
+                "LGPL-3.0": ("Lesser General Public License", "3"), "AGPL-3.0": ("Affero General Public License", "3")}
+# Standard source headers by SPDX identifier.
+HEADERS = {
+    **{name: [GNU_HEADER.format(*of), GNU_HEADER_ONLY.format(*of)] for name, of in GNU_LICENCES.items()},
+    "Apache-2.0": ["under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+                   "You may obtain a copy of the License at"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not use this file except in "
+                "compliance with the License. You may obtain a copy of the License at"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+                "You can obtain one at"],
+}
+# The section that sets the AGPL apart from the GPL, which it otherwise repeats.
+AGPL_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer all users interacting with
+it remotely through a computer network (if your version supports such interaction) an opportunity to receive the Corresponding Source of your version by
+providing access to the Corresponding Source from a network server at no charge, through some standard or customary means of facilitating copying of software.
+"""
+# Short notices by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
@@ -29,7 +53,6 @@ NOTICES = {
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
     "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
@@ -40,6 +63,57 @@ LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-.][^/]*)?$"
 TERM = re.compile(r"\w+")
 
 
+def licence_texts() -> list[tuple[str, str]]:
+    """Full texts and source headers with their SPDX identifiers."""
+    full = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in package_files("haneul.llm").joinpath("licence_texts").iterdir()
+            if f.name.endswith(".txt")}
+    gpl = full["GPL-3.0"].replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC")
+    full["AGPL-3.0"] = re.sub(r"13\. Use with the GNU Affero.*?(?=14\. )", AGPL_SECTION, gpl, flags=re.S)
+    return [*sorted(full.items()), *((name, text) for name, group in HEADERS.items() for text in group)]
+
+
+class TextMatcher:
+    """Finds the licence text of which a file holds most, whatever else is in the file."""
+
+    def __init__(self, texts: list[tuple[str, str]]):
+        self.names, self.sizes, self.holders = [name for name, _ in texts], [], {}
+        for i, (_, text) in enumerate(texts):
+            runs = self._runs(text)
+            self.sizes.append(len(runs))
+            for run in runs:
+                self.holders.setdefault(run, []).append(i)
+
+    @staticmethod
+    def _runs(text: str) -> dict[tuple[str, str, str], int]:
+        """Three-word runs and the first place of each."""
+        words = TERM.findall(text.lower())
+        return {run: i for i, run in reversed([*enumerate(zip(words, words[1:], words[2:]))])}
+
+    def __call__(self, text: str | None, least: float) -> tuple[float, str | None]:
+        """The share of its three-word runs found, and the licence, of the texts with a share of ``least`` on.
+
+        Where texts overlap, the one with the most runs found over those missing counts, so a licence wins
+        over a shorter one that it repeats. Of texts that follow each other, the first counts.
+        """
+        if not text or not SPEAKS_OF_LICENCE.search(text):
+            return 0.0, None
+        places = defaultdict(list)
+        for run, place in self._runs(text).items():
+            for i in self.holders.get(run, ()):
+                places[i].append(place)
+        fitting = []
+        for i, found in places.items():
+            n, size = len(found), self.sizes[i]
+            if n >= least * size:
+                found.sort()
+                fitting.append((2 * n - size, n / size, self.names[i], found[n // 10], found[-1 - n // 10]))
+        best = (0, 0.0, None, 0, 0)
+        while fitting:
+            best = max(fitting)
+            fitting = [f for f in fitting if f[4] < best[3]]
+        return best[1:3]
+
+
 class NoticeMatcher:
     """Finds the standard notice closest to a text's passages."""
 
@@ -71,16 +145,22 @@ class NoticeMatcher:
 
 
 def file_licences(files: DataFrame, least: float = 0.7) -> DataFrame:
-    """path, licence, similarity (of the file's own notice) and licence_file (where an inherited licence comes from).
+    """path, licence, similarity (of the file's own licence text or notice) and licence_file (where an inherited licence comes from).
 
-    ``files`` has path and text. A notice counts from a similarity of ``least`` on. Of several licence
-    files in a directory the most similar counts, then the first by name. Files without a notice and
+    ``files`` has path and text. A text or notice counts from a similarity of ``least`` on. Of several
+    licence texts in one file the first counts. Of several licence files in a directory the most similar counts, then the first by name. Files without a notice and
     without a licence file above them, and those with a null path and no notice, have a null licence.
     """
     checkpoint_dir(files.sparkSession)
+    texts = files.sparkSession.sparkContext.broadcast(licence_texts())
 
     def read(batches):
-        match = NoticeMatcher(NOTICES)
+        whole, notice = TextMatcher(texts.value), NoticeMatcher(NOTICES)
+
+        def match(text):
+            found = whole(text, least)
+            return found if found[1] else notice(text)
+
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)

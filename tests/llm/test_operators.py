@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from importlib import metadata
 
 import numpy as np
 import pytest
@@ -186,6 +187,23 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got == {"a/LICENSE": "MIT", "a/b/c/x.py": "GPL-3.0", "a/b/y.py": "Apache-2.0", "a/b/c/COPYING": "GPL-3.0", "a/z.py": "MIT", "q.py": None, None: None}
 
 
+def installed_licence(package, name):
+    return next(f for f in metadata.files(package) if f.name == name and "dist-info" in str(f)).read_text()
+
+
+def test_whole_licence_files_and_source_headers(spark):
+    full = dict(licences.licence_texts()[::-1])
+    gpl_header = full["GPL-2.0"][full["GPL-2.0"].index("    This program is free software"):].split("You should have")[0]
+    want = {"MIT": installed_licence("pytest", "LICENSE"), "BSD-3-Clause": installed_licence("psutil", "LICENSE"), "BSD-2-Clause": installed_licence("packaging", "LICENSE.BSD"),
+            **{name: "Copyright (C) 2020 Some One\n\n" + full[name] for name in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "Apache-2.0")}}
+    files = [(f"{name}/LICENSE", text) for name, text in want.items()] + [(f"{name}/src/x.py", "code") for name in want]
+    files += [("MIT/old.c", "/*\n" + re.sub("(?m)^ *", " * ", gpl_header) + "\n */\nint main() { return 0; }\n" * 50),
+              ("MIT/bsd.py", re.sub("(?m)^", "# ", want["BSD-2-Clause"]) + "\nimport os\n" * 50), ("both/COPYING", want["BSD-3-Clause"] + "\nBundled:\n" + full["GPL-3.0"])]
+    got = {r["path"]: r["licence"] for r in licences.file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {**{f"{name}/{path}": name for name in want for path in ("LICENSE", "src/x.py")},
+                   "MIT/old.c": "GPL-2.0", "MIT/bsd.py": "BSD-2-Clause", "both/COPYING": "BSD-3-Clause"}
+
+
 def test_empty_tables(spark):
     none = documents(spark, TEXTS).where(F.lit(False))
     _, definition = library("word_bpe_49k.json")
