@@ -22,38 +22,67 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BOILERPLATE_TAGS = frozenset("nav header footer aside form head menu dialog".split())
-CONTENT_TAGS = frozenset("article main".split())
+BOILERPLATE_TAGS = frozenset("nav header footer aside head menu dialog".split())
+MAIN = re.compile(r"\b(?:id|role)\s*=\s*[\"']?(?:main|content|main-?content)(?=[\"'\s]|$)", re.I)
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer login menu modal nav navbar "
     "navigation newsletter notice pagination popup promo promoted recommended related share sharing sidebar social sponsored subscribe toolbar widget".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+# Names that begin so, such as has-sidebar or category-social, tell of the page or its topic, not of what the element is.
+DESCRIBING = frozenset("category format has hide is layout no not show tag template theme type with without".split())
 # Closing an element of the key also ends an open one of these, as browsers do.
 IMPLIED_END = {"p": {"p"}, "li": {"li", "p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 NEIGHBOURS, SIBLINGS = 8, 8
-
-
-def _side(tag: str, attributes: str, inherited: int) -> int:
-    """-1 inside boilerplate, 1 inside content, 0 unknown. Boilerplate inside an article stays boilerplate."""
-    if inherited < 0 or HIDDEN.search(attributes):
-        return -1
-    names = set(re.split(r"[^a-z]+", " ".join(NAMED.findall(attributes)).lower())) if attributes else set()
-    if (tag in BOILERPLATE_TAGS and not (tag == "header" and inherited > 0)) or names & BOILERPLATE_NAMES:
-        return -1
-    return 1 if inherited > 0 or tag in CONTENT_TAGS or names & CONTENT_NAMES else 0
+# What an element's tag and its names add to the capacity of the blocks inside. Hidden text never counts as content.
+TAGGED, NAMES, UNSEEN = 100, 80, 1000
+
+
+def _named(tag: str, attributes: str) -> int:
+    """1 if class, id and role name content, -1 if they name boilerplate, else 0. In an article, content names go first."""
+    words = set()
+    for value in NAMED.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            parts = re.split(r"[^a-z]+", name)
+            if parts[0] not in DESCRIBING:
+                words.update(parts)
+    if tag == "article" and words & CONTENT_NAMES:
+        return 1
+    return -1 if tag == "form" or words & BOILERPLATE_NAMES else bool(words & CONTENT_NAMES)
+
+
+def _lean(tag: str, attributes: str, named: int, holds: bool, inherited: int) -> int:
+    """What an element adds to its blocks: positive inside content, negative inside boilerplate.
+
+    Boilerplate inside an article stays boilerplate. An article or main element inside an element that is
+    only named like boilerplate is content again. ``holds``: it has such an element inside.
+    """
+    if inherited == -UNSEEN or tag in ("html", "body"):
+        return inherited
+    if HIDDEN.search(attributes):
+        return -UNSEEN
+    if tag == "main" or MAIN.search(attributes):
+        return TAGGED
+    if inherited == -TAGGED or (tag in BOILERPLATE_TAGS and not (tag == "header" and inherited > 0)):
+        return -TAGGED
+    if tag == "article":
+        return TAGGED if named >= 0 else min(inherited, 0)
+    if inherited < 0 or (named < 0 and not holds):
+        return -NAMES
+    return max(inherited, NAMES * named, 0)
 
 
 def blocks_of(page: str) -> list[tuple[str, int, int, int]]:
-    """Text blocks in page order: text, characters inside links, side of the enclosing elements, parent element."""
+    """Text blocks in page order: text, characters inside links, lean of the enclosing elements, parent element."""
     found, parts = [], []
-    stack, links, in_link, elements, at = [("", 0, 0)], 0, False, 0, 0
+    stack, links, in_link, at = [("", 0)], 0, False, 0
+    elements, holding = [("", "", 0, 0)], set()
 
     def end_block() -> None:
         nonlocal links
         text = " ".join("".join(parts).split())
         if text:
             parent = stack[-2] if len(stack) > 1 else stack[-1]
-            found.append((text, links, stack[-1][1], parent[2]))
+            found.append((text, links, stack[-1][1], parent[1]))
         parts.clear()
         links = 0
 
@@ -72,25 +101,31 @@ def blocks_of(page: str) -> list[tuple[str, int, int, int]]:
             continue
         end_block()
         if token[2]:
-            if any(tag == t for t, _, _ in stack[1:]):
+            if any(tag == t for t, _ in stack[1:]):
                 while stack.pop()[0] != tag:
                     pass
         elif tag not in VOID:
             while stack[-1][0] in IMPLIED_END.get(tag, ()):
                 stack.pop()
-            elements += 1
-            stack.append((tag, _side(tag, token[4], stack[-1][1]), elements))
+            named = _named(tag, token[4]) if token[4] or tag == "form" else 0
+            if tag == "main" or (tag == "article" and named >= 0) or MAIN.search(token[4]):
+                holding.update(number for _, number in stack)
+            elements.append((tag, token[4], named, stack[-1][1]))
+            stack.append((tag, len(elements) - 1))
     parts.append(html.unescape(page[at:]))
     end_block()
-    return found
+    leans = [0]
+    for number, (tag, attributes, named, parent) in enumerate(elements[1:], 1):
+        leans.append(_lean(tag, attributes, named, number in holding, leans[parent]))
+    return [(text, links, leans[number], parent) for text, links, number, parent in found]
 
 
-def _capacity(text: str, links: int, side: int) -> int:
+def _capacity(text: str, links: int, lean: int) -> int:
     """How much a block alone looks like content; negative for boilerplate."""
-    if side:
-        return 100 * side
+    if abs(lean) >= TAGGED:
+        return lean
     words = text.count(" ") + 1
-    return min(60, 3 * words) + 10 * (text[-1] in ".!?") - 25 - 80 * links // len(text)
+    return min(60, 3 * words) + 10 * (text[-1] in ".!?") - 25 - 80 * links // len(text) + lean
 
 
 def minimum_cut(own: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
@@ -142,7 +177,10 @@ def main_text(page: str | None) -> str:
         if parent in last_child:
             edges.append((last_child[parent], i, SIBLINGS))
         last_child[parent] = i
-    kept = minimum_cut([_capacity(text, links, side) for text, links, side, _ in blocks], edges)
+    kept = minimum_cut([_capacity(text, links, lean) for text, links, lean, _ in blocks], edges)
+    if not any(kept) and any(lean == -NAMES for _, _, lean, _ in blocks):
+        # Names tell parts of a page apart. Where they leave nothing, they stand for the page as a whole.
+        kept = minimum_cut([_capacity(text, links, 0 if lean == -NAMES else lean) for text, links, lean, _ in blocks], edges)
     return "\n\n".join(block[0] for block, keep in zip(blocks, kept) if keep)
 
 

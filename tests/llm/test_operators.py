@@ -180,6 +180,19 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text.main_text(None) == main_text.main_text("<p>") == main_text.main_text("<") == "" or main_text.main_text("<") == "<"
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single-post has-sidebar'>{}", "<div class='content no-comments'>{}</div>", "<div class='page sidebar-right'><article>{}</article></div>",
+    "<article class='post category-news social'>{}</article>", "<div class='social'><div id=main>{}</div></div>", "<div class='related'>{}</div>",
+    "<form id=page><main>{}</main></form>"])
+def test_names_of_the_whole_page_do_not_hide_its_text(page):
+    text = "This paragraph is the main text of the page, and it has more than enough words to be told from a menu or a button."
+    comment = "<div id=comments class=sidebar><article class=comment-body>This is an answer of a reader, who wrote so much that it is as long as the text itself, or longer.</article></div>"
+    body = f"<p>{text}</p><p>{text}</p>"
+    assert main_text.main_text(page.format(body)) == f"{text}\n\n{text}"
+    if "related" not in page:
+        assert main_text.main_text(page.format(body) + comment) == f"{text}\n\n{text}"
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/y.py", "# Licensed under the Apache License, Version 2.0.\ncode"),
              ("a/b/c/COPYING", "This work is licensed under the GNU General Public License, version 3."), ("a/z.py", None), ("q.py", ""), (None, "x")]
