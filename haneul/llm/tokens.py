@@ -3,7 +3,8 @@
 A byte-pair vocabulary never merges across white space (or merges only with the one space that
 leads a word), so a text's ids are the ids of its space-separated pieces in order. Words repeat, so
 each task keeps the pieces it has met in a table of bounded size and runs the merges only for new
-ones. A tokenizer whose definition does not prove this rule encodes each text whole.
+ones. A tokenizer whose definition does not prove this rule encodes each text whole, and so are texts
+with one of its special strings, next to which white space is cut differently.
 """
 
 from __future__ import annotations
@@ -84,6 +85,7 @@ class TextEncoder:
 
         self.library = Tokenizer.from_str(definition)
         self.rule = _piece_rule(definition)
+        self.added = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
         self.single = single
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.alphabet = {c: level.pre_tokenize_str(chr(c))[0][0] for c in [32, *range(33, 127), *range(161, 256)]}
@@ -111,7 +113,7 @@ class TextEncoder:
         return sum(1 if part in self.single else len(self.library.model.tokenize(part)) for part in parts)
 
     def _pieces(self, text: str) -> list[str] | None:
-        if self.rule == "led":
+        if self.rule == "led" and not any(special in text for special in self.added):
             return LED_PIECE.findall(text)
         if self.rule == "bare" and not SEPARATORS.search(text):
             return text.split()

@@ -37,6 +37,13 @@ def test_token_counts_equal_the_library(spark):
     assert got == {i: len(lib.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(TEXTS)}
 
 
+def test_token_counts_next_to_special_strings(spark):
+    lib, definition = library("byte_bpe_50k.json")
+    texts = ["end.\n\n<|endoftext|>", "a  <|endoftext|>  b", "<|endoftext|>\n\n\n<|endoftext|> x \t", "<|endoftext| >\n\n"]
+    got = {r["doc_id"]: r["n_tokens"] for r in tokens.token_counts(documents(spark, texts), definition, 1024).collect()}
+    assert got == {i: len(lib.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)} and got[0] == 4
+
+
 def test_packed_pieces_hold_every_token_without_gaps(spark):
     lib, definition = library("word_bpe_49k.json")
     pieces = packing.cut_documents(documents(spark, TEXTS), definition, 1, 64)
