@@ -167,6 +167,9 @@ def similar_documents(docs: DataFrame, n: int = 5, over: int = 80, under: int =
     own included) and n_links (documents it is linked with). Words are separated by ASCII white space,
     A-Z in lower case. A text of fewer than ``n`` words has one n-gram of all its words; one without
     words, or a null, has none and no links.
+
+    A row with a null doc_id counts as a copy of the documents with the same n-grams and has their
+    component_id. If there are none, its component_id is null and it is linked with its own copies only.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -186,7 +189,7 @@ def similar_documents(docs: DataFrame, n: int = 5, over: int = 80, under: int =
     path = f"{checkpoint_dir(spark)}/gram-sets-{uuid.uuid4().hex}"
     texts.mapInArrow(describe, "doc_id long, n long, key binary, parts array<long>").write.mode("error").parquet(path)
     described = spark.read.parquet(path)
-    classes = (described.where("n > 0").groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("copies"))
+    classes = (described.where("n > 0").groupBy("key").agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "n"))).alias("first"), F.count("*").alias("copies"))
                .select("key", "first.*", "copies").checkpoint())
 
     posted = described.where("doc_id is not null").select(F.explode("parts").alias("part"), "doc_id")

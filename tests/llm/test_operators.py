@@ -116,6 +116,14 @@ def test_linked_documents_equal_all_pairs(spark):
     assert got == {i: (len(sets[i]), root[i], links[i]) for i in range(len(texts))}
 
 
+def test_copies_stay_linked_beside_one_without_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (5, " ".join(words)), (3, " ".join(words)), (2, " ".join(words[:98])), (None, "only here"), (9, "another text")]
+    got = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90, 100).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"], r["n_links"]) for r in got if r["n_shingles"] > 1) == [(0, 2, 3), (2, 2, 3), (3, 2, 3), (5, 2, 3)]
+    assert {(r["doc_id"], r["component_id"], r["n_links"]) for r in got if r["n_shingles"] == 1} == {(None, None, 0), (9, 9, 0)}
+
+
 @pytest.mark.parametrize("over", [80, 90])
 def test_similar_sets_share_a_part_and_unlike_ones_do_not(over):
     rng = np.random.default_rng(5)
