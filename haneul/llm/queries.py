@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haneul.llm import decontamination, jaccard, main_text, packing, quality, token_store, tokens, toxicity
+from haneul.llm import decontamination, exact_copies, jaccard, main_text, packing, quality, token_store, tokens, toxicity, whitening
 from haneul.session import checkpoint_dir
 from haneul.sources.tables import read_table
 
@@ -74,3 +74,14 @@ def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the one that stays of all with its text, and a digest of the text in lower case."""
+    found = exact_copies.exact_copies(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.sha2(exact_copies.folded("text"), 256).alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=4)
