@@ -11,8 +11,9 @@ from haneul.operators import analytics as analytics_ops
 from haneul.operators import publish as ops
 from haneul.schemas import SURFACE_COLUMNS, SURFACE_DAILY_LABELS
 from haneul.session import output_root
-from haneul.sources.sinks import find_table, replace_table, write_period_csv as write_period_folders
+from haneul.sources.sinks import replace_table, write_period_csv as write_period_folders
 from haneul.sources.tables import read_table
+from haneul.sources.versions import find_table
 
 REMOTE_MANIFEST_TABLE = "raw_data.remote_manifest"
 YEAR_TABLE = "raw_data.surface_kor_by_year"
@@ -55,7 +56,7 @@ def year_partitioned_land_table(spark: SparkSession, data_dir: str, table: str =
     if years:
         rows = rows.filter(F.col("year").isin(*years))
     rows = rows.hint("rebalance", "year")
-    if years and find_table(spark, table, rows.schema, ["year"]):
+    if years and find_table(spark, table):
         rows.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic") \
             .insertInto(table, overwrite=True)
     else:

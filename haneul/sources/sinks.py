@@ -7,59 +7,22 @@ whole, a dataset folder as a whole, and a period folder only for the periods bei
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-
-def ensure_database(spark: SparkSession, qualified_name: str) -> None:
-    if "." in qualified_name:
-        db = qualified_name.split(".", 1)[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-
-
-def table_path(spark: SparkSession, name: str) -> str:
-    """The folder of a saved table. It is fixed, so that a later session finds what an earlier one wrote."""
-    database, _, table = name.rpartition(".")
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database or 'default'}.db/{table}"
+from haneul.sources.versions import commit, find_table, write_version
 
 
 def replace_table(df: DataFrame, name: str, partition_by=None) -> str:
     """Create or fully replace a table from a DataFrame; returns the table name.
 
-    The session catalog may have forgotten a table whose folder is still there; it is replaced too.
+    The rows go to a new folder first. If writing them fails, the table stays as it was; results read from the
+    table before remain readable.
     """
-    spark = df.sparkSession
-    path = table_path(spark, name)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*(partition_by or [])).parquet(path)
-    register_table(spark, name, df.schema, partition_by)
+    commit(df.sparkSession, {name: write_version(df, name, partition_by)})
     return name
 
 
-def register_table(spark: SparkSession, name: str, schema: StructType, partition_by=None) -> None:
-    """Make the catalog's entry of a table say what its folder holds."""
-    ensure_database(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{table_path(spark, name)}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-
-
-def find_table(spark: SparkSession, name: str, schema: StructType, partition_by=None) -> bool:
-    """True if a saved table exists; one that only the catalog has forgotten is registered again."""
-    if spark.catalog.tableExists(name):
-        return True
-    try:
-        spark.read.schema(schema).parquet(table_path(spark, name))
-    except AnalysisException:
-        return False
-    register_table(spark, name, schema, partition_by)
-    return True
-
-
 def write_dataset_csv(df: DataFrame, path: str) -> str:
     """Replace a whole dataset folder with headed UTF-8 CSV (no byte-order mark).
 
@@ -93,7 +56,7 @@ def upsert_table(updates: DataFrame, name: str, keys, order_cols, partition_col:
     Rows without a partition value are kept like any others. A large partition is written by several
     tasks."""
     spark = updates.sparkSession
-    if not find_table(spark, name, updates.schema, [partition_col]):
+    if not find_table(spark, name):
         replace_table(rows_for_key(updates, keys, order_cols).hint("rebalance", partition_col), name, [partition_col])
         return spark.table(name)
     from haneul.session import checkpoint_dir
