@@ -62,7 +62,7 @@ def surface_daily(obs: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("tm").alias("obs_date"), F.col("stn").cast("bigint").alias("station"), "stn_ko",
         "lon_degree", "lat_degree", "ta_avg", "ta_max", "ta_min", "hm_avg", "rn_d99",
     )
-    return order_by_time(out, "obs_date")
+    return out
 
 
 def marine_daily(marine: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def marine_daily(marine: DataFrame) -> DataFrame:
         F.to_date("tm_kst").alias("obs_date"), F.col("stn_id").cast("bigint").alias("stn_id"),
         "stn_ko", "lon_deg", "lat_deg", "tw_c", "ta_c", "hm_percent",
     )
-    return order_by_time(out, "obs_date")
+    return out
 
 
 def temperature_floor(df: DataFrame, floor: float = TEMPERATURE_FLOOR,

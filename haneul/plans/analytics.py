@@ -9,14 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haneul.operators import analytics as ops
-from haneul.schemas import ANNUAL_LABELS, MARINE_DAILY_LABELS, SURFACE_DAILY_LABELS
+from haneul.schemas import ANNUAL_LABELS, ANNUAL_TABLE, MARINE_DAILY_LABELS, MARINE_DAILY_TABLE, SURFACE_DAILY_LABELS, SURFACE_DAILY_TABLE
 from haneul.sources.sinks import replace_table
 from haneul.sources.tables import read_table
 
-SURFACE_DAILY_TABLE = "analytics.surface_kor_daily_analytics"
-MARINE_DAILY_TABLE = "analytics.marine_kor_daily_analytics"
-ANNUAL_TABLE = "analytics.surface_kor_annualy_temperature"
-
 
 def _save_labelled(df: DataFrame, labels: dict, table: str, order_key: str) -> DataFrame:
     replace_table(ops.select_and_label(df, labels), table)
@@ -27,13 +23,13 @@ def _save_labelled(df: DataFrame, labels: dict, table: str, order_key: str) -> D
 def surface_daily(spark: SparkSession, data_dir: str, save: bool = True) -> DataFrame:
     """Daily land table with station name and position (``analytics.surface_kor_daily_analytics``)."""
     df = ops.surface_daily(read_table(spark, data_dir, "surface_obs"), read_table(spark, data_dir, "land_stations"))
-    return _save_labelled(df, SURFACE_DAILY_LABELS, SURFACE_DAILY_TABLE, "obs_date") if save else df
+    return _save_labelled(df, SURFACE_DAILY_LABELS, SURFACE_DAILY_TABLE, "obs_date") if save else ops.order_by_time(df, "obs_date")
 
 
 def marine_daily(spark: SparkSession, data_dir: str, save: bool = True) -> DataFrame:
     """Daily marine table (``analytics.marine_kor_daily_analytics``)."""
     df = ops.marine_daily(read_table(spark, data_dir, "marine_obs"))
-    return _save_labelled(df, MARINE_DAILY_LABELS, MARINE_DAILY_TABLE, "obs_date") if save else df
+    return _save_labelled(df, MARINE_DAILY_LABELS, MARINE_DAILY_TABLE, "obs_date") if save else ops.order_by_time(df, "obs_date")
 
 
 def annual_temperature(spark: SparkSession, data_dir: str, save: bool = True) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from haneul.operators import analytics as analytics_ops
 from haneul.operators import files as ops
-from haneul.schemas import MARINE_OBS_COLUMNS, ORIGINAL_NAMES, SURFACE_SCHEMA
+from haneul.schemas import (
+    ANNUAL_LABELS, ANNUAL_TABLE, LOADED_TABLES, MARINE_OBS_COLUMNS, ORIGINAL_NAMES, SURFACE_DAILY_LABELS, SURFACE_DAILY_TABLE, SURFACE_SCHEMA,
+)
 from haneul.session import output_root
 from haneul.sources import loads
-from haneul.sources.sinks import replace_table, upsert_table, write_dataset_csv
+from haneul.sources.sinks import upsert_table, write_dataset_csv
 from haneul.sources.tables import read_table
+from haneul.sources.versions import commit, write_version
 
-STATION_TABLE = "raw_data.station_surface_kor"
-SURFACE_TABLE = "raw_data.surface_kor"
-MARINE_TABLE = "raw_data.marine_kor"
 SURFACE_KEYED_TABLE = "raw_data.surface_kor_keyed"
 MARINE_KEYED_TABLE = "raw_data.marine_kor_keyed"
 
@@ -27,25 +27,43 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "file_lines")
 
 
-def _load(spark: SparkSession, loaded, table: str) -> DataFrame:
-    accepted, _rejected = loaded
-    replace_table(accepted, table)
+def _load(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Replaces the feed's table and its table of rejected lines together; returns the accepted rows."""
+    table = LOADED_TABLES[feed]
+    commit(spark, loads.write_load(_lines(spark, data_dir), feed, table))
     return spark.table(table)
 
 
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed land station table from delivered station lists (replaces it)."""
-    return _load(spark, loads.load_stations(_lines(spark, data_dir)), STATION_TABLE)
+    """Typed land station table from delivered station lists; ``raw_data.station_surface_kor_rejects`` takes the lines that do not fit."""
+    return _load(spark, data_dir, "station")
 
 
 def load_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed 56-column land table from delivered daily files (replaces it)."""
-    return _load(spark, loads.load_surface(_lines(spark, data_dir)), SURFACE_TABLE)
+    """Typed 56-column land table from delivered daily files; ``raw_data.surface_kor_rejects`` takes the lines that do not fit."""
+    return _load(spark, data_dir, "surface")
 
 
 def load_marine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed 13-column marine table from delivered snapshot files (replaces it)."""
-    return _load(spark, loads.load_marine(_lines(spark, data_dir)), MARINE_TABLE)
+    """Typed 13-column marine table from delivered snapshot files; ``raw_data.marine_kor_rejects`` takes the lines that do not fit."""
+    return _load(spark, data_dir, "marine")
+
+
+def land_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds the station and land tables and both land analytics tables from delivered files; returns the yearly temperatures.
+
+    All of them change together. If any step fails, every table stays as it was.
+    """
+    lines = _lines(spark, data_dir)
+    written = {}
+    for feed in ("station", "surface"):
+        written |= loads.write_load(lines, feed, LOADED_TABLES[feed])
+    stations, surface = (written[LOADED_TABLES[feed]].read(spark) for feed in ("station", "surface"))
+    for table, rows, labels in ((SURFACE_DAILY_TABLE, analytics_ops.surface_daily(surface, stations), SURFACE_DAILY_LABELS),
+                                (ANNUAL_TABLE, analytics_ops.annual_temperature(surface, stations), ANNUAL_LABELS)):
+        written[table] = write_version(analytics_ops.select_and_label(rows, labels), table)
+    commit(spark, written)
+    return analytics_ops.order_by_time(analytics_ops.from_labels(spark.table(ANNUAL_TABLE), ANNUAL_LABELS), "year")
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,9 @@ MARINE_SCHEMA = StructType([
     StructField("hm_percent", DoubleType()),
 ])
 
+# The saved table of each delivered feed. Lines that a load sets aside go to the table's name with ``_rejects``.
+LOADED_TABLES = {"station": "raw_data.station_surface_kor", "surface": "raw_data.surface_kor", "marine": "raw_data.marine_kor"}
+
 # Marine CSV header names and the table column each binds to.
 MARINE_HEADER_TO_COLUMN = {
     "TM_KST": "tm_kst", "STN_ID": "stn_id", "STN_KO": "stn_ko", "LON_deg": "lon_deg",
@@ -102,6 +105,10 @@ STATION_HEADER = [
     "HT_RN_m", "STN_AD", "STN_KO", "STN_EN", "FCT_ID", "LAW_ID",
 ]
 
+SURFACE_DAILY_TABLE = "analytics.surface_kor_daily_analytics"
+MARINE_DAILY_TABLE = "analytics.marine_kor_daily_analytics"
+ANNUAL_TABLE = "analytics.surface_kor_annualy_temperature"
+
 # Korean display labels of the analytics tables, internal name -> label, in output order.
 SURFACE_DAILY_LABELS = {
     "obs_date": "관측시각", "station": "Station", "stn_ko": "지역", "lon_degree": "경도",

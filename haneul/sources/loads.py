@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StructType
 from haneul.functions.text import csv_fields, parse_compact_date, parse_double, parse_int
 from haneul.schemas import MARINE_HEADER_TO_COLUMN, MARINE_SCHEMA, STATION_SCHEMA, SURFACE_SCHEMA
 from haneul.sources.deliveries import csv_lines, latest_deliveries, with_headers
+from haneul.sources.versions import Version, make_folders, new_folder
 
 REJECT_COLUMNS = ["feed", "file_path", "line_no", "line", "reason"]
 
@@ -83,41 +84,64 @@ def bind_by_header(data: DataFrame, schema: StructType, header_to_column: dict,
     return _bind(data, raws, schema, count_ok, override)
 
 
-def _split(bound: DataFrame, schema: StructType, feed: str) -> tuple[DataFrame, DataFrame]:
-    accepted = bound.filter(F.col("_reason").isNull()).select(*[f.name for f in schema.fields])
+SCHEMAS = {"station": STATION_SCHEMA, "surface": SURFACE_SCHEMA, "marine": MARINE_SCHEMA}
+
+
+def bound_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """Every data line of the latest deliveries of one feed's CSV files, with its typed columns and the ``_reason``
+    for setting it aside, null for accepted lines.
+
+    Marine fields bind through each file's own header, so reordered or missing columns load right; others bind by position.
+    """
+    latest = latest_deliveries(csv_lines(lines, feed))
+    if feed == "marine":
+        return bind_by_header(with_headers(latest), MARINE_SCHEMA, MARINE_HEADER_TO_COLUMN, "tm_kst")
+    return bind_positional(latest.filter(F.col("line_no") > 1).withColumn("fields", csv_fields("line")), SCHEMAS[feed])
+
+
+def load_feed(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, rejected lines) of one feed."""
+    bound = bound_lines(lines, feed)
+    accepted = bound.filter(F.col("_reason").isNull()).select(*SCHEMAS[feed].fieldNames())
     rejected = bound.filter(F.col("_reason").isNotNull()).select(
         F.lit(feed).alias("feed"), "file_path", "line_no", "line", F.col("_reason").alias("reason"))
     return accepted, rejected
 
 
-def load_surface(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Latest deliveries of land CSV files -> (typed 56-column rows, rejected lines)."""
-    data = latest_deliveries(csv_lines(lines, "surface")).filter(F.col("line_no") > 1) \
-        .withColumn("fields", _fields())
-    return _split(bind_positional(data, SURFACE_SCHEMA), SURFACE_SCHEMA, "surface")
+def write_load(lines: DataFrame, feed: str, table: str) -> dict[str, Version]:
+    """Writes accepted rows and rejected lines of one feed side by side, in one pass over its lines.
+
+    Returns the new versions of ``table`` and of ``<table>_rejects``. Together they hold every data line; commit them to make them current.
+    """
+    accepted = F.col("_reason").isNull()
+    rejected = [F.when(~accepted, c).alias(n) for n, c in {
+        "feed": F.lit(feed), "file_path": F.col("file_path"), "line_no": F.col("line_no"), "line": F.col("line"), "reason": F.col("_reason")}.items()]
+    sides = bound_lines(lines, feed).select(*SCHEMAS[feed].fieldNames(), *rejected, accepted.alias("accepted"))
+    path = new_folder(lines.sparkSession, table)
+    sides.write.partitionBy("accepted").parquet(path)
+    written = {table: Version(f"{path}/accepted=true", SCHEMAS[feed].json(), []),
+               f"{table}_rejects": Version(f"{path}/accepted=false", sides.select(*REJECT_COLUMNS).schema.json(), [])}
+    make_folders(lines.sparkSession, [v.path for v in written.values()])
+    return written
 
 
 def load_stations(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Latest deliveries of station-list CSV files -> (typed 14-column rows, rejected lines)."""
-    data = latest_deliveries(csv_lines(lines, "station")).filter(F.col("line_no") > 1) \
-        .withColumn("fields", _fields())
-    return _split(bind_positional(data, STATION_SCHEMA), STATION_SCHEMA, "station")
+    """Station lists -> (typed 14-column rows, rejected lines)."""
+    return load_feed(lines, "station")
 
 
-def load_marine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Latest deliveries of marine CSV files -> (typed 13-column rows, rejected lines).
+def load_surface(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Daily land files -> (typed 56-column rows, rejected lines)."""
+    return load_feed(lines, "surface")
 
-    Fields bind through each file's own header, so reordered or missing columns load right.
-    """
-    data = with_headers(latest_deliveries(csv_lines(lines, "marine")))
-    return _split(bind_by_header(data, MARINE_SCHEMA, MARINE_HEADER_TO_COLUMN, "tm_kst"), MARINE_SCHEMA, "marine")
+
+def load_marine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Marine snapshot files -> (typed 13-column rows, rejected lines)."""
+    return load_feed(lines, "marine")
 
 
 def load_rejects(lines: DataFrame) -> DataFrame:
     """Every delivered line the three typed loads set aside, with its reason."""
-    parts = [load_stations(lines)[1], load_surface(lines)[1], load_marine(lines)[1]]
+    parts = [load_feed(lines, feed)[1] for feed in SCHEMAS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
-
-def _fields() -> Column:
-    return csv_fields("line")

@@ -125,18 +125,21 @@ def _register(spark: SparkSession, name: str, version: Version) -> None:
         spark.catalog.recoverPartitions(name)
 
 
-def append_batch(df: DataFrame, name: str, batch: str) -> bool:
-    """Adds the rows of one batch to a saved, unpartitioned table, once: False if it already has a batch of that name.
+def add_batch(spark: SparkSession, batch: str, rows: dict[str, Version]) -> None:
+    """Adds the rows of one batch to saved, unpartitioned tables, each only if it has no batch of that name yet.
 
-    The batch is written aside and moved into the table's folder whole, so readers see all of it or nothing.
+    A batch is moved into a table's folder whole, so readers see all of it or nothing, and repeating a batch changes nothing.
     """
-    spark = df.sparkSession
-    version = current_version(spark, name)
-    target, fs = _files(spark, f"{version.path}/batch-{batch}")
-    if fs.exists(target):
-        return False
-    aside = f"{new_folder(spark, name)}-batch"
-    df.write.parquet(aside)
-    added = move(spark, aside, target.toString())
-    _register(spark, name, version)
-    return added
+    for name, written in rows.items():
+        current = current_version(spark, name)
+        if not move(spark, written.path, f"{current.path}/batch-{batch}"):
+            path, fs = _files(spark, written.path)
+            fs.delete(path, True)
+        _register(spark, name, current)
+
+
+def make_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Makes folders that a write without rows has left out."""
+    for path in paths:
+        where, fs = _files(spark, path)
+        fs.mkdirs(where)

@@ -114,7 +114,7 @@ def test_file_ingest_takes_each_path_once(spark, tmp_path):
     want = loads.load_marine(earliest_deliveries(allrows))[0]
     assert_same_rows(rows_of(got), rows_of(want))
     assert sorted(r.tw_c for r in got.collect()) == [15.0, 15.0]
-    rejects = ingest.ingested_rejects(spark, str(tmp_path / "out"))
+    rejects = spark.table("raw_data.marine_kor_rejects")
     assert [(r.line_no, r.reason) for r in rejects.collect()] == [(3, "field_count")]
 
 
@@ -129,4 +129,4 @@ def test_file_ingest_keeps_later_lines_of_a_delivery(spark, tmp_path):
         stream = spark.readStream.schema(schema).parquet(f"{root}/wave=*")
         got = ingest.ingest_files(stream, "marine", str(tmp_path / "out"), str(tmp_path / "ck"))
     assert sorted(r.stn_id for r in got.collect()) == [2, 3, 4]
-    assert ingest.ingested_rejects(spark, str(tmp_path / "out")).count() == 0
+    assert spark.table("raw_data.marine_kor_rejects").count() == 0

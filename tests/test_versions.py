@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from haneul.sources.sinks import replace_table
-from haneul.sources.versions import append_batch, commit, current_version, find_table, write_version
+from haneul.sources.versions import add_batch, commit, current_version, find_table, write_version
 
 
 def failing(spark):
@@ -40,10 +40,8 @@ def test_tables_change_together(spark):
 
 def test_a_batch_is_added_once(spark):
     replace_table(spark.range(3), "raw_data.growing")
-    assert append_batch(spark.range(3, 5), "raw_data.growing", "1") and not append_batch(spark.range(3, 5), "raw_data.growing", "1")
-    with pytest.raises(PySparkException):
-        append_batch(failing(spark), "raw_data.growing", "2")
-    assert append_batch(spark.range(5, 6), "raw_data.growing", "2")
+    for batch, rows in (("1", spark.range(3, 5)), ("1", spark.range(3, 5)), ("2", spark.range(5, 6))):
+        add_batch(spark, batch, {"raw_data.growing": write_version(rows, "raw_data.growing")})
     assert sorted(r[0] for r in spark.table("raw_data.growing").collect()) == list(range(6))
     assert current_version(spark, "raw_data.growing").read(spark).count() == 6
 
