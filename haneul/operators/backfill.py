@@ -7,7 +7,7 @@ of day. A run is accepted up to (not including) its first period that never succ
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haneul.functions.periods import (
@@ -17,6 +17,7 @@ from haneul.functions.periods import (
     parse_day_bound,
     parse_minute_bound,
 )
+from haneul.sources.deliveries import csv_lines
 
 # Address of the report service; the access key is added at fetch time and never stored.
 DEFAULT_BASE_URL = "https://obs-api.example.net/typ01/"
@@ -110,18 +111,68 @@ def resume_backfill(runs: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def chosen_attempts(fetches: DataFrame, keys=("run_id", "period")) -> DataFrame:
-    """Per key, the successful attempt with the latest request time, then the largest id."""
+    """Per key, the successful attempt with the latest request time, then the largest id: its keys, requested_at and fetch_id.
+
+    Report bodies take no part; ``with_bodies`` adds them to the attempts that remain in the end.
+    """
     ok = fetches.filter((F.col("status_code") == 200) & F.col("body").isNotNull())
-    best = ok.groupBy(*keys).agg(F.max_by(F.struct(*ok.columns), F.struct("requested_at", "fetch_id")).alias("_a"))
-    return best.select("_a.*")
+    return ok.groupBy(*keys).agg(F.max(F.struct("requested_at", "fetch_id")).alias("_a")).select(*keys, "_a.*")
+
+
+def with_bodies(attempts: DataFrame, fetches: DataFrame) -> DataFrame:
+    """``attempts`` with the body of each."""
+    return attempts.join(fetches.select("fetch_id", "body"), "fetch_id")
 
 
-def accepted_reports(runs: DataFrame, fetches: DataFrame, feed: str) -> DataFrame:
-    """The chosen report of every accepted period of the runs of one feed."""
+def accepted_attempts(runs: DataFrame, fetches: DataFrame, feed: str) -> DataFrame:
+    """The chosen attempt of every accepted period of the runs of one feed."""
     marked = accepted_calendar(runs, fetches).filter((F.col("feed") == feed) & F.col("accepted"))
-    chosen = chosen_attempts(fetches)
-    return marked.select("run_id", "period", "seq").join(
-        chosen.select("run_id", "period", "fetch_id", "requested_at", "body"), ["run_id", "period"])
+    return marked.select("run_id", "period", "seq").join(chosen_attempts(fetches), ["run_id", "period"])
+
+
+def latest_of_period(attempts: DataFrame) -> DataFrame:
+    """Of attempts for one period by several runs, the latest."""
+    latest = attempts.groupBy("period").agg(F.max(F.struct("requested_at", "fetch_id", "run_id")).alias("_a"))
+    return latest.select("period", "_a.run_id", "_a.fetch_id")
+
+
+def covered_days(lines: DataFrame) -> DataFrame:
+    """feed and day of every delivered daily land or marine file, by its name."""
+    paths = csv_lines(lines).filter(F.col("feed").isin("surface", "marine")).select("feed", "file_path").distinct()
+    key = F.regexp_extract("file_path", r"([0-9]+)\.csv$", 1)
+    named = F.element_at(F.split("file_path", "/"), -1) == F.concat(key, F.lit(".csv"))
+    day = F.when(F.col("feed") == "surface", F.when(F.length(key) == 8, parse_day_bound(key))) \
+        .otherwise(F.when(F.length(key) == 12, F.to_date(parse_minute_bound(key))))
+    return paths.filter(named).select("feed", day.alias("day")).filter("day is not null").distinct()
+
+
+def missing_file_backfills(lines: DataFrame, snapshot: str = "1400") -> DataFrame:
+    """Backfill ranges for the days without a file between a feed's first and last delivered ones.
+
+    One row per run of such days: feed, start_text and end_text as a backfill takes them (marine bounds end in the
+    time of the daily ``snapshot``), and requests, its number of days.
+    """
+    following = F.lead("day").over(Window.partitionBy("feed").orderBy("day"))
+    gaps = covered_days(lines).withColumn("next", following).filter(F.datediff("next", "day") > 1)
+    time = F.when(F.col("feed") == "marine", F.lit(snapshot)).otherwise(F.lit(""))
+    return gaps.select("feed", F.concat(day_key(F.date_add("day", 1)), time).alias("start_text"),
+                       F.concat(day_key(F.date_sub("next", 1)), time).alias("end_text"), (F.datediff("next", "day") - 1).cast("int").alias("requests"))
+
+
+def trace_requested_days(runs: DataFrame, fetches: DataFrame, lines: DataFrame, surface: DataFrame, marine: DataFrame) -> DataFrame:
+    """How far each day got that a land or marine backfill requested: fetched, accepted, delivered, loaded.
+
+    One row per feed and day, with the runs that planned it. Each of the four is judged by itself. Every input is cut
+    down to its days before they are joined.
+    """
+    planned = accepted_calendar(runs, fetches).filter(F.col("feed").isin("surface", "marine"))
+    days = planned.groupBy("feed", F.to_date(F.substring("period", 1, 8), "yyyyMMdd").alias("day")).agg(
+        F.countDistinct("run_id").cast("int").alias("runs"), F.bool_or("ok").alias("fetched"), F.bool_or("accepted").alias("accepted"))
+    loaded = surface.select(F.lit("surface").alias("feed"), F.col("tm").alias("day")).distinct() \
+        .unionByName(marine.select(F.lit("marine").alias("feed"), F.to_date("tm_kst").alias("day")).distinct())
+    return (days.join(covered_days(lines).withColumn("delivered", F.lit(True)), ["feed", "day"], "left")
+            .join(loaded.withColumn("loaded", F.lit(True)), ["feed", "day"], "left")
+            .select("feed", "day", "runs", "fetched", "accepted", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("delivered", "loaded")]))
 
 
 # --- DuckDB SQL stating the calendars ----------------------------------------------------------
@@ -186,3 +237,32 @@ m AS (SELECT cal.*, ok.ok_run IS NOT NULL AS good FROM cal LEFT JOIN ok ON cal.r
 f AS (SELECT run_id, min(CASE WHEN NOT good THEN seq END) AS ff FROM m GROUP BY run_id)
 SELECT m.run_id, m.feed, m.period, m.seq FROM m JOIN f USING (run_id) WHERE f.ff IS NULL OR m.seq < f.ff
 """
+
+_COVERED_DAYS = """
+SELECT DISTINCT lower(split_part(file_path, '/', 3)) AS feed,
+       CAST(try_strptime(left(regexp_extract(file_path, '/([0-9]+)\\.csv$', 1), 8), '%Y%m%d') AS DATE) AS day
+FROM file_lines
+WHERE (lower(split_part(file_path, '/', 3)) = 'surface' AND regexp_matches(file_path, '/[0-9]{8}\\.csv$'))
+   OR (lower(split_part(file_path, '/', 3)) = 'marine' AND try_strptime(regexp_extract(file_path, '/([0-9]{12})\\.csv$', 1), '%Y%m%d%H%M') IS NOT NULL)
+"""
+
+# DuckDB SQL stating the ranges of days without a delivered file over the table file_lines.
+MISSING_FILE_BACKFILLS_SQL = f"""
+WITH gaps AS (SELECT feed, day, lead(day) OVER (PARTITION BY feed ORDER BY day) AS next FROM ({_COVERED_DAYS}) WHERE day IS NOT NULL)
+SELECT feed, strftime(day + 1, '%Y%m%d') || t.at AS start_text, strftime(next - 1, '%Y%m%d') || t.at AS end_text, CAST(next - day - 1 AS INTEGER) AS requests
+FROM gaps, LATERAL (SELECT CASE feed WHEN 'marine' THEN '1400' ELSE '' END AS at) t WHERE next - day > 1
+"""
+
+# DuckDB SQL stating how far each requested day got.
+TRACE_REQUESTED_DAYS_SQL = f"""
+WITH cal AS ({_CALENDAR}),
+ok AS (SELECT DISTINCT run_id AS ok_run, period AS ok_period FROM report_fetches WHERE status_code = 200 AND body IS NOT NULL),
+m AS (SELECT cal.*, ok.ok_run IS NOT NULL AS good FROM cal LEFT JOIN ok ON cal.run_id = ok.ok_run AND cal.period = ok.ok_period WHERE feed <> 'station'),
+f AS (SELECT *, min(CASE WHEN NOT good THEN seq END) OVER (PARTITION BY run_id) AS ff FROM m),
+d AS (SELECT feed, CAST(strptime(left(period, 8), '%Y%m%d') AS DATE) AS day, CAST(count(DISTINCT run_id) AS INTEGER) AS runs,
+             bool_or(good) AS fetched, bool_or(ff IS NULL OR seq < ff) AS accepted FROM f GROUP BY 1, 2),
+covered AS ({_COVERED_DAYS})
+SELECT *, EXISTS (SELECT 1 FROM covered c WHERE c.feed = d.feed AND c.day = d.day) AS delivered,
+       CASE feed WHEN 'surface' THEN day IN (SELECT tm FROM surface_obs) ELSE day IN (SELECT CAST(tm_kst AS DATE) FROM marine_obs) END AS loaded
+FROM d
+"""

@@ -12,6 +12,7 @@ from haneul.operators import analytics as ops
 from haneul.schemas import ANNUAL_LABELS, ANNUAL_TABLE, MARINE_DAILY_LABELS, MARINE_DAILY_TABLE, SURFACE_DAILY_LABELS, SURFACE_DAILY_TABLE
 from haneul.sources.sinks import replace_table
 from haneul.sources.tables import read_table
+from haneul.sources.versions import Version, write_version
 
 
 def _save_labelled(df: DataFrame, labels: dict, table: str, order_key: str) -> DataFrame:
@@ -20,6 +21,13 @@ def _save_labelled(df: DataFrame, labels: dict, table: str, order_key: str) -> D
     return ops.order_by_time(ops.from_labels(saved, labels), order_key)
 
 
+def write_land_analytics(surface: DataFrame, stations: DataFrame) -> dict[str, Version]:
+    """Writes the next versions of the daily and the yearly land table, not current until they are committed."""
+    tables = {SURFACE_DAILY_TABLE: ops.select_and_label(ops.surface_daily(surface, stations), SURFACE_DAILY_LABELS),
+              ANNUAL_TABLE: ops.select_and_label(ops.annual_temperature(surface, stations), ANNUAL_LABELS)}
+    return {name: write_version(rows, name) for name, rows in tables.items()}
+
+
 def surface_daily(spark: SparkSession, data_dir: str, save: bool = True) -> DataFrame:
     """Daily land table with station name and position (``analytics.surface_kor_daily_analytics``)."""
     df = ops.surface_daily(read_table(spark, data_dir, "surface_obs"), read_table(spark, data_dir, "land_stations"))

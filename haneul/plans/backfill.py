@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haneul.functions.periods import normalized_feed
+from haneul.operators import analytics
 from haneul.operators import backfill as ops
-from haneul.schemas import ORIGINAL_NAMES
-from haneul.session import output_root
+from haneul.plans.analytics import write_land_analytics
+from haneul.schemas import LOADED_TABLES, ORIGINAL_NAMES, SURFACE_DAILY_LABELS, SURFACE_DAILY_TABLE, SURFACE_SCHEMA
+from haneul.session import output_root, run_folder
 from haneul.sources import reports as rp
+from haneul.sources.loads import bind_positional
 from haneul.sources.sinks import write_dataset_csv, write_period_csv
 from haneul.sources.tables import read_table
+from haneul.sources.versions import commit, write_version
 
 
 def _runs(spark, data_dir):
@@ -63,61 +67,101 @@ def report_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_raw_reports(spark: SparkSession, reports: DataFrame, name: str) -> DataFrame:
-    """Write the chosen raw reports once, and read that copy back for parsing."""
-    path = f"{output_root(spark)}/raw_reports/{name}"
-    reports.write.mode("overwrite").parquet(path)
+    """Write the chosen raw reports once, to a folder of this run, and read that copy back for parsing."""
+    path = run_folder(spark, f"raw_reports/{name}")
+    reports.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def surface_backfill_parts(spark: SparkSession, data_dir: str, write_csv: bool = True):
-    """(rows, short lines) of the land backfill; also saves raw reports and per-day CSVs."""
-    reports = ops.accepted_reports(_runs(spark, data_dir), _fetches(spark, data_dir), "surface")
-    saved = save_raw_reports(spark, reports, "surface")
-    rows, rejects = rp.parse_surface_reports(saved)
-    if write_csv:
-        write_period_csv(rows.drop("run_id", "line_no").hint("rebalance", "period"),
-                         f"{output_root(spark)}/backfill_csv/surface")
-    return rows, rejects
+def parsed_backfill(spark: SparkSession, data_dir: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, lines with too few fields) of the reports that one feed's runs accept, from a saved copy of them.
 
+    Land and marine runs accept one report per period before their first failed one; a station-list run its latest list.
+    """
+    runs, fetches = _runs(spark, data_dir), _fetches(spark, data_dir)
+    if feed == "station":
+        chosen = ops.chosen_attempts(fetches, keys=("run_id",)).join(fetches.select("fetch_id", "period"), "fetch_id")
+        attempts = chosen.join(runs.filter(normalized_feed("feed") == feed).select("run_id", "network"), "run_id")
+    else:
+        attempts = ops.accepted_attempts(runs, fetches, feed)
+    saved = save_raw_reports(spark, ops.with_bodies(attempts, fetches), feed)
+    parse = {"surface": rp.parse_surface_reports, "marine": rp.parse_marine_reports, "station": rp.parse_station_reports}[feed]
+    return parse(saved, keys=("run_id", "period"))
 
-def surface_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of every accepted day of the land backfill runs."""
-    return surface_backfill_parts(spark, data_dir)[0]
 
+def save_outcome(spark: SparkSession, data_dir: str, feed: str, rejects: DataFrame) -> None:
+    """Replaces ``raw_data.<feed>_backfill_rejects`` and ``raw_data.<feed>_backfill_resume``, where each run has to go on."""
+    resume = resume_backfill(spark, data_dir).filter(F.col("feed") == feed)
+    tables = {f"raw_data.{feed}_backfill_rejects": rejects, f"raw_data.{feed}_backfill_resume": resume}
+    commit(spark, {name: write_version(rows, name) for name, rows in tables.items()})
 
-def marine_backfill_parts(spark: SparkSession, data_dir: str, write_csv: bool = True):
-    """(rows, short lines) of the marine backfill; also saves raw reports and per-snapshot CSVs
-    headed by the original names."""
-    reports = ops.accepted_reports(_runs(spark, data_dir), _fetches(spark, data_dir), "marine")
-    saved = save_raw_reports(spark, reports, "marine")
-    rows, rejects = rp.parse_marine_reports(saved)
-    if write_csv:
-        out = rows.drop("run_id", "line_no")
-        out = out.select(*[F.col(c).alias(ORIGINAL_NAMES.get(c, c)) for c in out.columns])
-        write_period_csv(out.hint("rebalance", "period"), f"{output_root(spark)}/backfill_csv/marine")
-    return rows, rejects
+
+def surface_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every accepted day of the land backfill runs; also writes one CSV folder per day and saves the outcome."""
+    rows, rejects = parsed_backfill(spark, data_dir, "surface")
+    write_period_csv(rows.drop("run_id", "line_no").hint("rebalance", "period"), f"{output_root(spark)}/backfill_csv/surface")
+    save_outcome(spark, data_dir, "surface", rejects)
+    return rows
 
 
 def marine_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of every accepted snapshot of the marine backfill runs."""
-    return marine_backfill_parts(spark, data_dir)[0]
+    """Rows of every accepted snapshot of the marine backfill runs; also writes one CSV folder per snapshot, headed by the
+    original names, and saves the outcome."""
+    rows, rejects = parsed_backfill(spark, data_dir, "marine")
+    out = rows.drop("run_id", "line_no")
+    out = out.select(*[F.col(c).alias(ORIGINAL_NAMES.get(c, c)) for c in out.columns])
+    write_period_csv(out.hint("rebalance", "period"), f"{output_root(spark)}/backfill_csv/marine")
+    save_outcome(spark, data_dir, "marine", rejects)
+    return rows
 
 
-def station_list_refresh_parts(spark: SparkSession, data_dir: str, write_csv: bool = True):
-    """(rows, short lines) of the station-list runs; replaces the station dataset CSV."""
-    runs = _runs(spark, data_dir).filter(normalized_feed("feed") == "station")
-    chosen = ops.chosen_attempts(_fetches(spark, data_dir), keys=("run_id",))
-    reports = chosen.join(runs.select("run_id", "network"), "run_id").select("run_id", "network", "body")
-    saved = save_raw_reports(spark, reports, "station")
-    rows, rejects = rp.parse_station_reports(saved)
-    if write_csv:
-        write_dataset_csv(rows.drop("run_id", "line_no"), f"{output_root(spark)}/stations/stn_SFC_info")
-    return rows, rejects
+def station_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station rows parsed from the latest successful station-list report of each run; replaces the station dataset CSV."""
+    rows, rejects = parsed_backfill(spark, data_dir, "station")
+    rows = rows.drop("period")
+    write_dataset_csv(rows.drop("run_id", "line_no"), f"{output_root(spark)}/stations/stn_SFC_info")
+    save_outcome(spark, data_dir, "station", rejects)
+    return rows
 
 
-def station_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station rows parsed from the latest successful station-list report of each run."""
-    return station_list_refresh_parts(spark, data_dir)[0]
+def backfill_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report line that the three backfills set aside for having too few fields."""
+    parts = [parsed_backfill(spark, data_dir, feed)[1].select(F.lit(feed).alias("feed"), "*") for feed in ("surface", "marine", "station")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def missing_file_backfills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfills that would fetch every day missing among the delivered daily files."""
+    return ops.missing_file_backfills(read_table(spark, data_dir, "file_lines"))
+
+
+def trace_requested_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every requested day got on its way into the observation tables."""
+    return ops.trace_requested_days(_runs(spark, data_dir), _fetches(spark, data_dir), *[
+        read_table(spark, data_dir, t) for t in ("file_lines", "surface_obs", "marine_obs")])
+
+
+def replay_land_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds the land table and both land analytics tables from fetched reports, without asking the service again.
+
+    The latest accepted report of a day stands for it. Also replaces that day's CSV folder. All tables change together, with
+    ``raw_data.surface_kor_rejects`` for lines that do not fit (their file_path is the report's day). Returns the daily table.
+    """
+    fetches = _fetches(spark, data_dir)
+    attempts = ops.latest_of_period(ops.accepted_attempts(_runs(spark, data_dir), fetches, "surface"))
+    texts, short = rp.parse_surface_reports(save_raw_reports(spark, ops.with_bodies(attempts, fetches), "replay"), keys=("period",), keep_line=True)
+    write_period_csv(texts.drop("line_no", "line").hint("rebalance", "period"), f"{output_root(spark)}/backfill_csv/surface")
+
+    bound = bind_positional(texts.select("period", "line_no", "line", F.array(*rp.SURFACE_NAMES).alias("fields")), SURFACE_SCHEMA)
+    failed = bound.filter("_reason is not null").select("period", "line_no", "line", F.col("_reason").alias("reason"))
+    rejects = failed.unionByName(short.select("period", "line_no", "line", F.lit("field_count").alias("reason")))
+    table = LOADED_TABLES["surface"]
+    written = {table: write_version(bound.filter("_reason is null").select(*SURFACE_SCHEMA.fieldNames()), table),
+               f"{table}_rejects": write_version(rejects.select(F.lit("surface").alias("feed"), F.col("period").alias("file_path"), "line_no", "line", "reason"), table)}
+    written |= write_land_analytics(written[table].read(spark), read_table(spark, data_dir, "land_stations"))
+    commit(spark, written)
+    daily = analytics.from_labels(spark.table(SURFACE_DAILY_TABLE), SURFACE_DAILY_LABELS)
+    return analytics.order_by_time(daily.withColumn("station", F.col("station").cast("int")), "obs_date")
 
 
 def planned_requests(spark: SparkSession, data_dir: str) -> DataFrame:

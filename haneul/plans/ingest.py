@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from haneul.operators import analytics as analytics_ops
 from haneul.operators import files as ops
-from haneul.schemas import (
-    ANNUAL_LABELS, ANNUAL_TABLE, LOADED_TABLES, MARINE_OBS_COLUMNS, ORIGINAL_NAMES, SURFACE_DAILY_LABELS, SURFACE_DAILY_TABLE, SURFACE_SCHEMA,
-)
+from haneul.plans.analytics import write_land_analytics
+from haneul.schemas import ANNUAL_LABELS, ANNUAL_TABLE, LOADED_TABLES, MARINE_OBS_COLUMNS, ORIGINAL_NAMES, SURFACE_SCHEMA
 from haneul.session import output_root
 from haneul.sources import loads
 from haneul.sources.sinks import upsert_table, write_dataset_csv
 from haneul.sources.tables import read_table
-from haneul.sources.versions import commit, write_version
+from haneul.sources.versions import commit
 
 SURFACE_KEYED_TABLE = "raw_data.surface_kor_keyed"
 MARINE_KEYED_TABLE = "raw_data.marine_kor_keyed"
@@ -59,9 +58,7 @@ def land_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for feed in ("station", "surface"):
         written |= loads.write_load(lines, feed, LOADED_TABLES[feed])
     stations, surface = (written[LOADED_TABLES[feed]].read(spark) for feed in ("station", "surface"))
-    for table, rows, labels in ((SURFACE_DAILY_TABLE, analytics_ops.surface_daily(surface, stations), SURFACE_DAILY_LABELS),
-                                (ANNUAL_TABLE, analytics_ops.annual_temperature(surface, stations), ANNUAL_LABELS)):
-        written[table] = write_version(analytics_ops.select_and_label(rows, labels), table)
+    written |= write_land_analytics(surface, stations)
     commit(spark, written)
     return analytics_ops.order_by_time(analytics_ops.from_labels(spark.table(ANNUAL_TABLE), ANNUAL_LABELS), "year")
 

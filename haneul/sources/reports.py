@@ -92,19 +92,25 @@ def _named_columns(names_col: str, values_col: str, wanted, rename=None) -> list
     return out
 
 
-def parse_surface_reports(reports: DataFrame, keys=("run_id", "period"), delimiter: str = ","):
+def _short_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Lines with too few fields: as they came, with the fields found and the fields expected."""
+    return lines.select(*keys, "line_no", F.col("text").alias("line"), F.size("values").alias("fields"), F.size("names").alias("expected"))
+
+
+def parse_surface_reports(reports: DataFrame, keys=("run_id", "period"), delimiter: str = ",", keep_line: bool = False):
     """Land reports -> (rows of text values named by the report's dictionary, short lines).
 
     Data lines are split on ``delimiter`` untrimmed; surplus fields are dropped and a line with
-    fewer fields than names is set aside.
+    fewer fields than names is set aside. ``keep_line`` adds the line itself to the rows.
     """
     keys = list(keys)
     with_names = reports.select(*keys, "body", surface_names(F.col("body")).alias("names"))
     lines = exploded_lines(with_names).filter(~F.col("text").startswith("#") & (F.col("text") != ""))
     lines = lines.withColumn("values", F.split("text", delimiter, -1))
     short = F.size("values") < F.size("names")
-    rows = lines.filter(~short).select(*keys, "line_no", *_named_columns("names", "values", SURFACE_NAMES))
-    rejects = lines.filter(short).select(*keys, "line_no", F.col("text").alias("line"))
+    line = [F.col("text").alias("line")] if keep_line else []
+    rows = lines.filter(~short).select(*keys, "line_no", *line, *_named_columns("names", "values", SURFACE_NAMES))
+    rejects = _short_lines(lines.filter(short), keys)
     return rows, rejects
 
 
@@ -119,7 +125,7 @@ def parse_marine_reports(reports: DataFrame, keys=("run_id", "period")):
     short = F.size("values") < F.size("names")
     rename = {"WS_m/s": "WS_m_s", "HM_%": "HM_pct"}
     rows = lines.filter(~short).select(*keys, "line_no", *_named_columns("names", "values", MARINE_NAMES, rename))
-    rejects = lines.filter(short).select(*keys, "line_no", F.col("text").alias("line"))
+    rejects = _short_lines(lines.filter(short), keys)
     return rows, rejects
 
 
@@ -152,7 +158,7 @@ def parse_station_reports(reports: DataFrame, keys=("run_id",), network: str | N
     if network:
         sfc = F.col(network).isNull() | (F.upper(F.trim(F.col(network))) == "SFC")
         rows = rows.withColumn("BASIN", F.when(~sfc, F.col("BASIN"))).drop(network)
-    rejects = lines.filter(short).select(*keys, "line_no", F.col("text").alias("line"))
+    rejects = _short_lines(lines.filter(short), keys)
     return rows, rejects
 
 
