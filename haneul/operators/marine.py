@@ -220,3 +220,26 @@ SELECT stn_id, CAST(month(tm_kst) AS INTEGER) AS month, count(*) AS obs,
        avg(CASE WHEN wh_m BETWEEN 0 AND 25 THEN wh_m END) AS wh_mean
 FROM (SELECT DISTINCT * FROM marine_obs) GROUP BY 1, 2
 """
+
+def rough_sea_episodes(marine: DataFrame, calm: str = "6 hours") -> DataFrame:
+    """Episodes of strong wind (14 m/s or more) or high waves (3 m or more) at each station, ended by more than ``calm`` without either.
+
+    Repeated readings of a minute count once. Readings are first combined per minute, so that a station reporting all the time moves little data.
+    """
+    wind, wave = within("ws_m_s", 0, 75), within("wh_m", 0, 25)
+    minutes = marine.filter(F.col("ws_m_s").between(14, 75) | F.col("wh_m").between(3, 25)) \
+        .groupBy("stn_id", "tm_kst").agg(F.max(wind).alias("wind"), F.max(wave).alias("wave"))
+    sessions = minutes.groupBy("stn_id", F.session_window("tm_kst", f"{calm} 1 microsecond")).agg(
+        F.min("tm_kst").alias("start_at"), F.max("tm_kst").alias("end_at"), F.count(F.lit(1)).alias("readings"), F.max("wind").alias("max_wind"), F.max("wave").alias("max_wave"))
+    return sessions.drop("session_window")
+
+
+# DuckDB SQL stating the episodes of rough sea over the table marine_obs.
+ROUGH_SEA_EPISODES_SQL = """
+WITH r AS (SELECT stn_id, tm_kst, max(CASE WHEN ws_m_s BETWEEN 0 AND 75 THEN ws_m_s END) AS wind, max(CASE WHEN wh_m BETWEEN 0 AND 25 THEN wh_m END) AS wave
+           FROM marine_obs WHERE ws_m_s BETWEEN 14 AND 75 OR wh_m BETWEEN 3 AND 25 GROUP BY 1, 2),
+b AS (SELECT *, coalesce(tm_kst - lag(tm_kst) OVER w > INTERVAL 6 HOUR, true) AS begins FROM r WINDOW w AS (PARTITION BY stn_id ORDER BY tm_kst)),
+e AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY stn_id ORDER BY tm_kst) AS episode FROM b)
+SELECT stn_id, min(tm_kst) AS start_at, max(tm_kst) AS end_at, count(*) AS readings, max(wind) AS max_wind, max(wave) AS max_wave FROM e GROUP BY stn_id, episode
+"""
+

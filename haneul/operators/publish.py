@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haneul.operators.marine import latest_row_per_key
+from haneul.sources.versions import commit, current_version, write_version
 
 SIDES = ("local", "remote")
 
@@ -53,6 +54,11 @@ def sync_plan(listings: DataFrame, compare_etag: bool = False) -> DataFrame:
     return joined.select("object_key", action.alias("action"), "local_size", "remote_size")
 
 
+def sent_files(listings: DataFrame, plan: DataFrame) -> DataFrame:
+    """The local entries that the plan uploads or replaces."""
+    return current_listing(listings, "local").join(plan.filter(F.col("action") != "skip"), "object_key", "left_semi")
+
+
 def published_listing(listings: DataFrame, plan: DataFrame) -> DataFrame:
     """The remote listing after publishing: uploaded and replaced keys take their local row,
     every other remote key (skipped or remote-only) stays as it was."""
@@ -64,15 +70,32 @@ def published_listing(listings: DataFrame, plan: DataFrame) -> DataFrame:
     return kept.unionByName(sent)
 
 
-def publish_changed_partitions(source: DataFrame, partition_col: str, plan: DataFrame, target_path: str,
-                               fmt: str = "parquet") -> str:
-    """Write to ``target_path`` only the source partitions whose key the plan uploads or
-    replaces; other target partitions, including remote-only ones, are left in place."""
-    moved = plan.filter(F.col("action").isin("upload", "replace")).select(F.col("object_key").alias(partition_col))
-    changed = source.join(moved, partition_col, "left_semi")
-    (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).format(fmt).save(target_path))
-    return target_path
+def partition_listing(rows: DataFrame, partition_col: str, side: str) -> DataFrame:
+    """One entry per partition, as a listing of files: its number of rows as size, and a hash of all its rows, in any order, as etag."""
+    values = [F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns]).cast("decimal(38,0)")]
+    return rows.groupBy(F.col(partition_col).cast("string").alias("object_key")).agg(F.count(F.lit(1)).alias("size_bytes"), F.sum(values[0]).cast("string").alias("etag")) \
+        .select(F.lit(side).alias("side"), "*", F.lit(None).cast("timestamp_ntz").alias("modified_at"), F.lit(0).cast("bigint").alias("listing_id"))
+
+
+def publish_changed_partitions(source: DataFrame, partition_col: str, target_path: str, manifest: str) -> DataFrame:
+    """Bring the Parquet dataset at ``target_path`` up to date with ``source`` by writing only partitions that are new or changed.
+
+    The table ``manifest`` lists what was published before. Partitions with the same rows, and those that only the target has, keep their
+    files untouched. A run that fails before the manifest changes is repeated in full by the next one. Returns the plan.
+    """
+    spark = source.sparkSession
+    local = partition_listing(source, partition_col, "local")
+    known = current_version(spark, manifest)
+    remote = known.read(spark) if known else local.limit(0)
+    listings = local.unionByName(remote.withColumn("side", F.lit("remote")))
+    plan = write_version(sync_plan(listings, compare_etag=True), f"{manifest}_plan")
+    planned = plan.read(spark)
+    moved = planned.filter(F.col("action") != "skip").select("object_key")
+    changed = source.join(F.broadcast(moved) if moved.count() < 100_000 else moved, source[partition_col].cast("string") == F.col("object_key"), "left_semi")
+    (changed.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(target_path))
+    commit(spark, {f"{manifest}_plan": plan, manifest: write_version(published_listing(listings, planned), manifest)})
+    return planned
 
 
 # DuckDB SQL stating the publish plan over the table object_listings.

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from haneul.functions.periods import normalized_feed
+from haneul.functions.values import is_coded
 from haneul.schemas import SURFACE_MEASURES
 
 
@@ -37,32 +42,36 @@ def orphan_station_ids(obs: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("stn").cast("bigint").alias("stn"), "rows", "first_day", "last_day")
 
 
+HEIGHTS = ("ht_m", "ht_pa_m", "ht_ta_m", "ht_wd_m", "ht_rn_m")
+
+
 def station_list_issues(stations: DataFrame) -> DataFrame:
-    """Problems of the land station list, one row per station row and problem."""
-    w = Window.partitionBy("stn_id")
-    s = stations.withColumn("_copies", F.count(F.lit(1)).over(w))
-    heights = ["ht_m", "ht_pa_m", "ht_ta_m", "ht_wd_m", "ht_rn_m"]
-    fct_ok = F.coalesce(F.col("fct_id").rlike(r"^11[A-Z][0-9]{5,}$"), F.lit(False))
-    law_ok = F.coalesce(F.col("law_id").rlike(r"^[0-9]{10}$"), F.lit(False))
-    parts = [
-        s.filter(F.col("_copies") > 1).select("stn_id", F.lit("repeated_id").alias("problem"),
-                                              F.col("_copies").cast("string").alias("detail")),
-        s.filter(~fct_ok).select("stn_id", F.lit("shifted_codes").alias("problem"), F.col("fct_id").alias("detail")),
-        s.filter(fct_ok & ~law_ok).select("stn_id", F.lit("shifted_codes").alias("problem"),
-                                          F.col("law_id").alias("detail")),
-    ]
-    def padded(c):
-        return F.coalesce(F.col(c) != F.regexp_replace(F.col(c), r"^\s+|\s+$", ""), F.lit(False))
-    parts.append(s.filter(padded("stn_en") | padded("stn_ko")).select(
-        "stn_id", F.lit("padded_name").alias("problem"),
-        F.when(padded("stn_en"), F.col("stn_en")).otherwise(F.col("stn_ko")).alias("detail")))
-    first_missing = F.coalesce(*[F.when(F.col(h).isNull(), F.lit(h)) for h in heights])
-    parts.append(s.filter(first_missing.isNotNull()).select(
-        "stn_id", F.lit("missing_height").alias("problem"), first_missing.alias("detail")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("stn_id").cast("bigint").alias("stn_id"), "problem", "detail")
+    """Problems of the land station list: one row per station row, problem and offending column.
+
+    Ids listed more than once, codes of another form, names padded with white space and missing heights. A null code or name is no problem.
+    """
+    def issue(found, problem: str, detail):
+        return F.when(found, F.struct(F.lit(problem).alias("problem"), detail.cast("string").alias("detail")))
+
+    copies = F.count(F.lit(1)).over(Window.partitionBy("stn_id"))
+    codes = {"fct_id": r"^11[A-Z][0-9]{5,}$", "law_id": r"^[0-9]{10}$"}
+    issues = [issue(F.col("copies") > 1, "repeated_id", F.col("copies")),
+              *[issue(~F.col(c).rlike(form), "shifted_codes", F.col(c)) for c, form in codes.items()],
+              *[issue(F.col(c).rlike(r"^\s|\s$"), "padded_name", F.col(c)) for c in ("stn_en", "stn_ko")],
+              *[issue(F.col(c).isNull(), "missing_height", F.lit(c)) for c in HEIGHTS]]
+    found = stations.withColumn("copies", copies).select(F.col("stn_id").cast("bigint").alias("stn_id"), F.explode(F.array_compact(F.array(*issues))).alias("i"))
+    return found.select("stn_id", "i.problem", "i.detail")
+
+
+# Pairs of a lower and a higher value that a sound land observation never has the wrong way round.
+ORDERED = (("ta_min", "ta_avg"), ("ta_avg", "ta_max"), ("ta_min", "ta_max"), ("hm_min", "hm_avg"), ("ps_min", "ps_avg"), ("ps_avg", "ps_max"), ("ps_min", "ps_max"))
+
+
+def cleaned_observations(obs: DataFrame) -> DataFrame:
+    """Distinct land observations with missing-value codes emptied, and ``contradictory``: whether a lowest, mean or highest value is out of order."""
+    emptied = [F.when(is_coded(f.name), None).otherwise(F.col(f.name)).alias(f.name) if f.dataType == DoubleType() else F.col(f.name) for f in obs.schema]
+    out_of_order = [F.coalesce(F.col(low) > F.col(high), F.lit(False)) for low, high in ORDERED]
+    return obs.select(*emptied).distinct().withColumn("contradictory", reduce(operator.or_, out_of_order))
 
 
 def station_completeness(obs: DataFrame) -> DataFrame:
@@ -188,17 +197,11 @@ FROM surface_obs""" for m in SURFACE_MEASURES)
 
 # DuckDB SQL stating the station list problems over the table land_stations.
 STATION_LIST_ISSUES_SQL = """
-WITH s AS (SELECT *, count(*) OVER (PARTITION BY stn_id) AS copies,
-                  coalesce(regexp_full_match(fct_id, '11[A-Z][0-9]{5,}'), false) AS fct_ok,
-                  coalesce(regexp_full_match(law_id, '[0-9]{10}'), false) AS law_ok,
-                  coalesce(stn_en <> regexp_replace(stn_en, '^\\s+|\\s+$', '', 'g'), false) AS en_pad,
-                  coalesce(stn_ko <> regexp_replace(stn_ko, '^\\s+|\\s+$', '', 'g'), false) AS ko_pad,
-                  coalesce(CASE WHEN ht_m IS NULL THEN 'ht_m' END, CASE WHEN ht_pa_m IS NULL THEN 'ht_pa_m' END,
-                           CASE WHEN ht_ta_m IS NULL THEN 'ht_ta_m' END, CASE WHEN ht_wd_m IS NULL THEN 'ht_wd_m' END,
-                           CASE WHEN ht_rn_m IS NULL THEN 'ht_rn_m' END) AS missing
-           FROM land_stations)
-SELECT stn_id, 'repeated_id' AS problem, CAST(copies AS VARCHAR) AS detail FROM s WHERE copies > 1
-UNION ALL SELECT stn_id, 'shifted_codes', CASE WHEN NOT fct_ok THEN fct_id ELSE law_id END FROM s WHERE NOT fct_ok OR NOT law_ok
-UNION ALL SELECT stn_id, 'padded_name', CASE WHEN en_pad THEN stn_en ELSE stn_ko END FROM s WHERE en_pad OR ko_pad
-UNION ALL SELECT stn_id, 'missing_height', missing FROM s WHERE missing IS NOT NULL
+WITH s AS (SELECT *, CAST(count(*) OVER (PARTITION BY stn_id) AS VARCHAR) AS copies FROM land_stations)
+SELECT stn_id, 'repeated_id' AS problem, copies AS detail FROM s WHERE copies <> '1'
+UNION ALL SELECT stn_id, 'shifted_codes', fct_id FROM s WHERE NOT regexp_full_match(fct_id, '11[A-Z][0-9]{5,}')
+UNION ALL SELECT stn_id, 'shifted_codes', law_id FROM s WHERE NOT regexp_full_match(law_id, '[0-9]{10}')
+UNION ALL SELECT stn_id, 'padded_name', name FROM (SELECT stn_id, unnest([stn_en, stn_ko]) AS name FROM s) WHERE regexp_matches(name, '^\\s|\\s$')
+UNION ALL SELECT stn_id, 'missing_height', h[1] FROM (SELECT stn_id, unnest([('ht_m', ht_m), ('ht_pa_m', ht_pa_m), ('ht_ta_m', ht_ta_m), ('ht_wd_m', ht_wd_m), ('ht_rn_m', ht_rn_m)]) AS h FROM s)
+          WHERE h[2] IS NULL
 """

@@ -62,3 +62,8 @@ def sea_temperature_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def marine_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-term monthly sea state per buoy."""
     return ops.marine_monthly_climatology(_marine(spark, data_dir))
+
+
+def rough_sea_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of strong wind or high waves at each marine station."""
+    return ops.rough_sea_episodes(read_table(spark, data_dir, "marine_obs"))

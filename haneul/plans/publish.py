@@ -3,35 +3,46 @@ ad-hoc SQL over the registered tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haneul.functions.periods import day_key
 from haneul.operators import analytics as analytics_ops
 from haneul.operators import publish as ops
-from haneul.schemas import SURFACE_COLUMNS, SURFACE_DAILY_LABELS
+from haneul.schemas import ANNUAL_LABELS, MARINE_DAILY_LABELS, SURFACE_COLUMNS, SURFACE_DAILY_LABELS
 from haneul.session import output_root
 from haneul.sources.sinks import replace_table, write_period_csv as write_period_folders
 from haneul.sources.tables import read_table
-from haneul.sources.versions import find_table
+from haneul.sources.versions import add_batch, commit, find_table, write_version
 
-REMOTE_MANIFEST_TABLE = "raw_data.remote_manifest"
+SENT_FILES_TABLE = "raw_data.sent_files"
 YEAR_TABLE = "raw_data.surface_kor_by_year"
 
 
-def publish_changed_files(spark: SparkSession, data_dir: str, manifest_table: str = REMOTE_MANIFEST_TABLE) -> DataFrame:
-    """Plan the sync of local files to the remote store and record the published listing.
+def publish_changed_files(spark: SparkSession, data_dir: str, sent_table: str = SENT_FILES_TABLE) -> DataFrame:
+    """Plan the sync of local files to the remote store and record the files it sends.
 
-    The listings are checked first; only then is the remote manifest replaced, with uploaded
-    and replaced keys taking their local entry and every other remote key kept.
+    The listings are checked first. Only uploaded and replaced files are added to the record; what it holds already stays untouched.
     """
     listings = read_table(spark, data_dir, "object_listings")
     ops.validate_listings(listings)
     plan = ops.sync_plan(listings)
-    replace_table(ops.published_listing(listings, plan), manifest_table)
+    sent = {sent_table: write_version(ops.sent_files(listings, plan), sent_table)}
+    if find_table(spark, sent_table):
+        add_batch(spark, uuid.uuid4().hex, sent)
+    else:
+        commit(spark, sent)
     return plan
 
 
+def publish_changed(spark: SparkSession, data_dir: str, target: str | None = None, manifest: str = "raw_data.published_months") -> DataFrame:
+    """Publish the land observations by month, writing only the months that are new or changed since the last run; returns what was done with each."""
+    months = read_table(spark, data_dir, "surface_obs").withColumn("month", F.date_format("tm", "yyyy-MM"))
+    return ops.publish_changed_partitions(months, "month", target or f"{output_root(spark)}/published/surface", manifest)
+
+
 def write_period_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write land observations as one headed CSV folder per day (``period=yyyyMMdd``), replacing
     only the days written, and return the number of lines written per day."""
@@ -65,16 +76,16 @@ def year_partitioned_land_table(spark: SparkSession, data_dir: str, table: str =
 
 
 def register_adhoc_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the station and observation tables and the daily analytics view for SQL."""
-    names = []
-    for t in ("land_stations", "buoy_stations", "surface_obs", "marine_obs"):
-        read_table(spark, data_dir, t).createOrReplaceTempView(t)
-        names.append(t)
-    daily = analytics_ops.surface_daily(read_table(spark, data_dir, "surface_obs"),
-                                        read_table(spark, data_dir, "land_stations"))
-    analytics_ops.select_and_label(daily, SURFACE_DAILY_LABELS).createOrReplaceTempView("surface_kor_daily_analytics")
-    names.append("surface_kor_daily_analytics")
-    return names
+    """Register the station and observation tables and the three analytics tables, under their display labels, for SQL."""
+    tables = {t: read_table(spark, data_dir, t) for t in ("land_stations", "buoy_stations", "surface_obs", "marine_obs")}
+    surface, stations = tables["surface_obs"], tables["land_stations"]
+    views = tables | {
+        "surface_kor_daily_analytics": analytics_ops.select_and_label(analytics_ops.surface_daily(surface, stations), SURFACE_DAILY_LABELS),
+        "marine_kor_daily_analytics": analytics_ops.select_and_label(analytics_ops.marine_daily(tables["marine_obs"]), MARINE_DAILY_LABELS),
+        "surface_kor_annualy_temperature": analytics_ops.select_and_label(analytics_ops.annual_temperature(surface, stations), ANNUAL_LABELS)}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return list(views)
 
 
 # A user's question in the dashboards' terms: yearly mean temperature per region.

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haneul.operators import quality as ops
 from haneul.sources.tables import read_table
+from haneul.sources.versions import commit, write_sides
+
+CLEAN_TABLE = "raw_data.surface_kor_clean"
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +50,14 @@ def buoy_list_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch attempts per feed and outcome."""
     return ops.fetch_error_counts(read_table(spark, data_dir, "report_fetches"))
+
+
+def clean_land_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land observations ready for analysis: codes emptied, repeated rows removed. Contradictory rows go to ``raw_data.surface_kor_quarantine``.
+
+    Both tables are written in one pass and change together.
+    """
+    obs = read_table(spark, data_dir, "surface_obs")
+    cleaned = ops.cleaned_observations(obs)
+    commit(spark, write_sides(cleaned, ~cleaned["contradictory"], {CLEAN_TABLE: obs.columns, "raw_data.surface_kor_quarantine": obs.columns}))
+    return spark.table(CLEAN_TABLE)

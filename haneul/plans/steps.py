@@ -20,7 +20,6 @@ from haneul.functions.periods import (
 from haneul.functions.text import comma_tokens, report_lines, whitespace_tokens
 from haneul.operators import analytics, backfill
 from haneul.operators import files as file_ops
-from haneul.operators import publish as publish_ops
 from haneul.schemas import STATION_SCHEMA, SURFACE_DAILY_LABELS
 from haneul.session import output_root
 from haneul.sources import loads
@@ -71,13 +70,6 @@ def write_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.option("header", True).csv(folder)
 
 
-def publish_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The remote listing after publishing only new and resized files."""
-    listings = read_table(spark, data_dir, "object_listings")
-    publish_ops.validate_listings(listings)
-    return publish_ops.published_listing(listings, publish_ops.sync_plan(listings))
-
-
 def load_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered land lines bound by position to the typed 56-column schema (accepted rows)."""
     return loads.load_surface(read_table(spark, data_dir, "file_lines"))[0]

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StructType
 from haneul.functions.text import csv_fields, parse_compact_date, parse_double, parse_int
 from haneul.schemas import MARINE_HEADER_TO_COLUMN, MARINE_SCHEMA, STATION_SCHEMA, SURFACE_SCHEMA
 from haneul.sources.deliveries import csv_lines, latest_deliveries, with_headers
-from haneul.sources.versions import Version, make_folders, new_folder
+from haneul.sources.versions import Version, write_sides
 
 REJECT_COLUMNS = ["feed", "file_path", "line_no", "line", "reason"]
 
@@ -114,15 +114,10 @@ def write_load(lines: DataFrame, feed: str, table: str) -> dict[str, Version]:
     Returns the new versions of ``table`` and of ``<table>_rejects``. Together they hold every data line; commit them to make them current.
     """
     accepted = F.col("_reason").isNull()
-    rejected = [F.when(~accepted, c).alias(n) for n, c in {
-        "feed": F.lit(feed), "file_path": F.col("file_path"), "line_no": F.col("line_no"), "line": F.col("line"), "reason": F.col("_reason")}.items()]
-    sides = bound_lines(lines, feed).select(*SCHEMAS[feed].fieldNames(), *rejected, accepted.alias("accepted"))
-    path = new_folder(lines.sparkSession, table)
-    sides.write.partitionBy("accepted").parquet(path)
-    written = {table: Version(f"{path}/accepted=true", SCHEMAS[feed].json(), []),
-               f"{table}_rejects": Version(f"{path}/accepted=false", sides.select(*REJECT_COLUMNS).schema.json(), [])}
-    make_folders(lines.sparkSession, [v.path for v in written.values()])
-    return written
+    rejected = {"feed": F.lit(feed), "file_path": F.col("file_path"), "line_no": F.col("line_no"), "line": F.col("line"), "reason": F.col("_reason")}
+    names = SCHEMAS[feed].fieldNames()
+    sides = bound_lines(lines, feed).select(*names, *[F.when(~accepted, c).alias(n) for n, c in rejected.items()])
+    return write_sides(sides, F.col("reason").isNull(), {table: names, f"{table}_rejects": REJECT_COLUMNS})
 
 
 def load_stations(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,7 +16,8 @@ import uuid
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -138,8 +139,17 @@ def add_batch(spark: SparkSession, batch: str, rows: dict[str, Version]) -> None
         _register(spark, name, current)
 
 
-def make_folders(spark: SparkSession, paths: list[str]) -> None:
-    """Makes folders that a write without rows has left out."""
-    for path in paths:
-        where, fs = _files(spark, path)
-        fs.mkdirs(where)
+def write_sides(df: DataFrame, first: Column, sides: dict[str, list[str]]) -> dict[str, Version]:
+    """Writes the next versions of two tables in one pass over ``df``.
+
+    ``sides`` names the tables and their columns. Rows for which ``first`` is true go to the first, all others to the second.
+    """
+    spark, (name, *_) = df.sparkSession, sides
+    folder = new_folder(spark, name)
+    df.withColumn("side", F.when(first, 0).otherwise(1)).write.partitionBy("side").parquet(folder)
+    written = {}
+    for side, (name, columns) in enumerate(sides.items()):
+        written[name] = Version(f"{folder}/side={side}", df.select(*columns).schema.json(), [])
+        path, fs = _files(spark, written[name].path)
+        fs.mkdirs(path)  # a side without rows has no folder yet
+    return written
