@@ -143,28 +143,31 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     return hits.groupBy("doc_id", "n_words").agg(F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"))
 
 
-def cut_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
-    """``docs`` without the words that ``hits`` (see ``benchmark_hits``) name, and with ``found``, null where nothing was cut.
+def cut_hits(docs: DataFrame, hits: DataFrame, row: Column | None = None) -> DataFrame:
+    """``docs`` without the words that ``hits`` (see ``benchmark_hits``) name, and with ``was_cut``: whether anything was.
 
-    What separates words stays, other than around a cut passage, where one space takes its place.
-    Documents without hits, null ones included, stay as they are.
+    One space takes the place of a cut passage and of the white space around it; all other text stays, as do documents without hits.
+    ``row`` is what the doc_id of ``hits`` stands for, the doc_id of ``docs`` if not given.
     """
     @F.pandas_udf("string")
     def cut(text: pd.Series, found: pd.Series) -> pd.Series:
         out = []
         for t, stretches in zip(text, found):
-            if stretches is None:
-                out.append(t)
-                continue
-            gone = {i for s in stretches for i in range(s["start"], s["start"] + s["length"])}
-            parts, at, last = [], 0, -2
-            for i, word in enumerate(WORD.finditer(t)):
-                if i in gone:
-                    parts.append(t[at:word.start()] if last != i - 1 else " ")
+            if stretches is not None:
+                gone = {i for s in stretches for i in range(s["start"], s["start"] + s["length"])}
+                parts, at, last = [], 0, -2
+                for i, word in enumerate(WORD.finditer(t)):
+                    if i not in gone:
+                        continue
+                    if last < i - 1:
+                        parts.append(t[at:word.start()])
                     at, last = word.end(), i
-            out.append("".join(parts) + t[at:])
+                parts.append(t[at:])
+                t = " ".join([parts[0].rstrip(), *[p.strip() for p in parts[1:-1]], parts[-1].lstrip()])
+            out.append(t)
         return pd.Series(out)
 
-    wanted = hits.where(F.size("hits") > 0).select("doc_id", F.transform("hits", lambda h: F.struct(h["start"].alias("start"), h["length"].alias("length"))).alias("found"))
-    joined = docs.join(broadcast_if_small(wanted.checkpoint()), "doc_id", "left")
-    return joined.withColumn("text", cut("text", "found"))
+    wanted = hits.where(F.size("hits") > 0).select(F.col("doc_id").alias("_row"), F.transform(
+        "hits", lambda h: F.struct(h["start"].alias("start"), h["length"].alias("length"))).alias("_hits"))
+    joined = docs.join(broadcast_if_small(wanted.checkpoint()), (F.col("doc_id") if row is None else row) == F.col("_row"), "left")
+    return joined.withColumn("text", cut("text", "_hits")).withColumn("was_cut", F.col("_hits").isNotNull()).drop("_row", "_hits")

@@ -30,7 +30,7 @@ from haneul.session import checkpoint_dir
 SPACES = bytes(32 if b in (9, 10, 11, 12, 13, 32) else b + 32 if 65 <= b <= 90 else b for b in range(256))
 # N-grams that one search holds on either side.
 BLOCK_GRAMS = 1_500_000
-# Ways to deal a small set into parts, as long as some part stays empty.
+# Ways to deal a small set into parts, as long as some part is too small to count.
 MOST_DEALS = 10
 
 
@@ -59,8 +59,23 @@ def _size_class(size: int, over: int, under: int) -> tuple[int, int]:
     return number, top
 
 
+def _deals(parts: int, most: int) -> tuple[int, int]:
+    """How often to deal a set of up to ``most`` n-grams, and the fewest n-grams with which a part counts.
+
+    Two similar sets always have equal parts, about a third of all. They miss each other only if every equal part of every deal
+    is too small. With few or small parts more deals keep that below one pair in a hundred million.
+    """
+    size = most / parts
+    if size < 4:
+        return MOST_DEALS, 1 if size < 3 else 2
+    return min(MOST_DEALS, -(-(50 if size < 8 else 33) // parts)), 3
+
+
 def _parts(grams: np.ndarray, over: int, under: int) -> np.ndarray:
-    """Hashes of the parts of a set, dealt for pairs whose larger set is in its own or the next size class."""
+    """Hashes of the parts of a set, dealt for pairs whose larger set is in its own or the next size class.
+
+    Parts of one or two n-grams do not count where that can be avoided, or a common phrase would tie unrelated texts together.
+    """
     if not len(grams):
         return np.empty(0, np.int64)
     number, top = _size_class(len(grams), over, under)
@@ -69,20 +84,16 @@ def _parts(grams: np.ndarray, over: int, under: int) -> np.ndarray:
         differ = 2 * most * (under - over) // (under + over)
         if not differ:
             continue
-        # Two similar sets fail to share a part with n-grams only if all their equal parts are empty, so both
-        # then take part in another deal. Few parts need more deals; with many, chances are below 1e-9.
-        deals = 1 if differ >= 32 else 2 if differ >= 12 else MOST_DEALS
+        deals, least = _deals(differ + 1, most)
         for deal in range(deals):
             label = mix(np.array([c * MOST_DEALS + deal + 1], dtype=np.uint64))
             part = (mix(grams + label) % np.uint64(differ + 1)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            present, first = np.unique(part[order], return_index=True)
-            sums = np.zeros(differ + 1, dtype=np.uint64)
-            sums[present] = np.add.reduceat(sums_of[order], first)
-            # The last deal counts empty parts as well, which makes it certain.
-            told = np.arange(differ + 1) if deal == MOST_DEALS - 1 else present
-            out.append(mix(sums[told] + mix(told.astype(np.uint64) * BASE + label)))
-            if len(present) > differ:
+            present, first, size = np.unique(part[order], return_index=True, return_counts=True)
+            told = size >= least
+            sums = np.add.reduceat(sums_of[order], first)[told]
+            out.append(mix(sums + mix(present[told].astype(np.uint64) * BASE + label)))
+            if told.sum() > differ:  # every part counts, and one of them is equal
                 break
     return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64)
 
