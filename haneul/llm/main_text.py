@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"
-                   r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*"
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])" + ATTRIBUTES + r"(?<=/)>"
+                   r"|<(script|style|textarea|title|noscript|template|svg|iframe|select|button)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+                   r"|<(/?)([a-z][a-z0-9-]*)(" + ATTRIBUTES + r")>|<[!?/][^>]*>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -71,8 +73,8 @@ def _lean(tag: str, attributes: str, named: int, holds: bool, inherited: int) ->
     return max(inherited, NAMES * named, 0)
 
 
-def blocks_of(page: str) -> list[tuple[str, int, int, int]]:
-    """Text blocks in page order: text, characters inside links, lean of the enclosing elements, parent element."""
+def blocks_of(page: str) -> list[tuple[str, int, int, int, bool]]:
+    """Text blocks in page order: text, characters inside links, lean of the enclosing elements, parent element, and whether it is a plain list item."""
     found, parts = [], []
     stack, links, in_link, at = [("", 0)], 0, False, 0
     elements, holding = [("", "", 0, 0)], set()
@@ -93,7 +95,7 @@ def blocks_of(page: str) -> list[tuple[str, int, int, int]]:
             links += len(text) if in_link else 0
         at = token.end()
         tag = (token[3] or "").lower()
-        if not tag or tag in INLINE:
+        if not tag or tag in INLINE or "-" in tag:  # elements of a page's own stand in the line unless styled
             in_link = not token[2] if tag == "a" else in_link
             continue
         if tag == "br":
@@ -117,15 +119,16 @@ def blocks_of(page: str) -> list[tuple[str, int, int, int]]:
     leans = [0]
     for number, (tag, attributes, named, parent) in enumerate(elements[1:], 1):
         leans.append(_lean(tag, attributes, named, number in holding, leans[parent]))
-    return [(text, links, leans[number], parent) for text, links, number, parent in found]
+    return [(text, links, leans[number], parent, elements[number][0] == "li" and not links) for text, links, number, parent in found]
 
 
-def _capacity(text: str, links: int, lean: int) -> int:
-    """How much a block alone looks like content; negative for boilerplate."""
+def _capacity(text: str, links: int, lean: int, item: bool) -> int:
+    """How much a block alone looks like content; negative for boilerplate. Short list items without links go with the text around them."""
     if abs(lean) >= TAGGED:
         return lean
     words = text.count(" ") + 1
-    return min(60, 3 * words) + 10 * (text[-1] in ".!?") - 25 - 80 * links // len(text) + lean
+    alone = min(60, 3 * words) + 10 * (text[-1] in ".!?") - 25 - 80 * links // len(text)
+    return (max(alone, 0) if item else alone) + lean
 
 
 def minimum_cut(own: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
@@ -135,13 +138,14 @@ def minimum_cut(own: list[int], edges: list[tuple[int, int, int]]) -> list[bool]
         room[a][b] = room[a].get(b, 0) + capacity
         room[b][a] = room[b].get(a, 0) + capacity
     left = list(own)
+    settled: set[int] = set()
 
     def reach(start: list[int], stop: bool) -> tuple[dict[int, int], int | None]:
         came, queue = dict.fromkeys(start, -1), deque(start)
         while queue:
             a = queue.popleft()
             for b, capacity in room[a].items():
-                if capacity and b not in came:
+                if capacity and b not in came and (not stop or b not in settled):
                     came[b] = a
                     if stop and left[b] < 0:
                         return came, b
@@ -149,9 +153,10 @@ def minimum_cut(own: list[int], edges: list[tuple[int, int, int]]) -> list[bool]
         return came, None
 
     for node in range(len(own)):
-        while left[node] > 0:
+        while left[node] > 0 and node not in settled:
             came, end = reach([node], True)
             if end is None:
+                settled.update(came)  # no boilerplate can be reached from any of them, now or later
                 break
             path, b = [], end
             while came[b] >= 0:
@@ -171,16 +176,16 @@ def main_text(page: str | None) -> str:
     """The content blocks of a page, joined by empty lines; empty for a null page or one without content."""
     blocks = blocks_of(page or "")
     edges, last_child = [], {}
-    for i, (_, _, _, parent) in enumerate(blocks):
+    for i, (_, _, _, parent, _) in enumerate(blocks):
         if i:
             edges.append((i - 1, i, NEIGHBOURS))
         if parent in last_child:
             edges.append((last_child[parent], i, SIBLINGS))
         last_child[parent] = i
-    kept = minimum_cut([_capacity(text, links, lean) for text, links, lean, _ in blocks], edges)
-    if not any(kept) and any(lean == -NAMES for _, _, lean, _ in blocks):
+    kept = minimum_cut([_capacity(text, links, lean, item) for text, links, lean, _, item in blocks], edges)
+    if not any(kept) and any(block[2] == -NAMES for block in blocks):
         # Names tell parts of a page apart. Where they leave nothing, they stand for the page as a whole.
-        kept = minimum_cut([_capacity(text, links, 0 if lean == -NAMES else lean) for text, links, lean, _ in blocks], edges)
+        kept = minimum_cut([_capacity(text, links, 0 if lean == -NAMES else lean, item) for text, links, lean, _, item in blocks], edges)
     return "\n\n".join(block[0] for block, keep in zip(blocks, kept) if keep)
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from importlib import metadata
@@ -208,6 +209,27 @@ def test_names_of_the_whole_page_do_not_hide_its_text(page):
         assert main_text.main_text(page.format(body) + comment) == f"{text}\n\n{text}"
 
 
+@pytest.mark.parametrize("odd", ["<svg-icon name=x></svg-icon>", "<title-bar></title-bar>", "<svg class=i/>", "<svg><title>no</title></svg>", "<button-row>", "<selection>"])
+def test_tags_that_only_begin_like_hidden_ones_hide_nothing(odd):
+    text = "This paragraph is the main text of the page, and it has more than enough words to be told from a menu or a button."
+    assert main_text.main_text(f"<div><p>{odd}{text}</p><p>{text}</p></div>") == f"{text}\n\n{text}"
+
+
+def test_lists_inside_a_text_stay():
+    text = "This paragraph is the main text of the page, and it has more than enough words to be told from a menu or a button."
+    items = "".join(f"<li>item {i}</li>" for i in range(8))
+    assert main_text.main_text(f"<div><p>{text}</p><ul>{items}</ul><p>{text}</p></div><ul>{items.replace('<li>', '<li><a href=x>')}</ul>").split("\n\n") == [
+        text, *[f"item {i}" for i in range(8)], text]
+
+
+def test_long_pages_take_linear_time():
+    text = "This paragraph is the main text of the page, and it has more than enough words to be told from a menu or a button."
+    for page in (f"<p>{text}</p>" * 20_000, "<a " * 50_000):
+        start = time.perf_counter()
+        main_text.main_text(page)
+        assert time.perf_counter() - start < 20
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/y.py", "# Licensed under the Apache License, Version 2.0.\ncode"),
              ("a/b/c/COPYING", "This work is licensed under the GNU General Public License, version 3."), ("a/z.py", None), ("q.py", ""), (None, "x")]
