@@ -29,7 +29,7 @@ from haneul.session import checkpoint_dir
 
 SPACES = bytes(32 if b in (9, 10, 11, 12, 13, 32) else b + 32 if 65 <= b <= 90 else b for b in range(256))
 # N-grams that one search holds on either side.
-BLOCK_GRAMS = 1_500_000
+BLOCK_GRAMS = 1_000_000
 # Ways to deal a small set into parts, as long as some part is too small to count.
 MOST_DEALS = 10
 

@@ -13,6 +13,11 @@ from haneul.operators.joins import broadcast_if_small
 from haneul.sources.tables import read_table
 
 
+def _few_texts_at_once(spark: SparkSession) -> None:
+    """From now on the session hands Python workers 1000 rows at a time, so that batches of long texts fit in their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def _row() -> Column:
     """A number for a document's id, text, language and source. Rows that agree in all four share it."""
     told = [F.col(c) for c in ("doc_id", "text", "lang", "source")]
@@ -32,6 +37,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the toxicity classifier scores 0.7 or more."""
+    _few_texts_at_once(spark)
     labels = read_table(spark, data_dir, "labels").where(~queries.held_out(F.col("doc_id")))
     scores = toxicity.score_toxicity(_numbered(docs), toxicity.train_toxicity(docs, labels))
     return _without(docs, scores.where("score >= 0.7").checkpoint())
@@ -44,6 +50,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group linked by five-word sequences at a similarity of 0.8 or more, and one of rows that repeat entirely."""
+    _few_texts_at_once(spark)
     numbered = _numbered(docs)
     groups = jaccard.similar_documents(numbered, n=5, over=80, under=100)
     kept = _without(docs, groups.where("component_id <> doc_id").select("doc_id").checkpoint())
@@ -53,6 +60,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts every passage shared with a benchmark item out of the documents; the rest of each text stays as it is."""
+    _few_texts_at_once(spark)
     hits = decontamination.benchmark_hits(_numbered(docs), read_table(spark, data_dir, "benchmark"))
     cut = decontamination.cut_hits(docs, hits, row=_row())
     if "n_chars" in docs.columns:
@@ -62,5 +70,6 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packs the documents into sequences of at most 4096 tokens: one row for each piece."""
+    _few_texts_at_once(spark)
     pieces = packing.cut_documents(docs, queries.tokenizer("word_bpe_49k.json"), end_id=1, capacity=4096)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)
