@@ -24,7 +24,7 @@ FEATURES = {
     "ln(1 + 10 * n_repeat_words / n_words)": 0.4,
 }
 N = len(FEATURES)
-GROUP = ["lang", "source_pool"]
+GROUP = ["lang_pool", "source_pool"]
 # Chi-squared with 4 degrees of freedom exceeds this once in a million, and the covariance of the
 # central half of normal data is this much too small.
 CUTOFF, HALF_TO_FULL = 33.4, 2.11
@@ -134,19 +134,21 @@ def typical_documents(rows: DataFrame) -> DataFrame:
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
-    """The text statistics of every document with base_failed, distance and kept.
+    """The text statistics of every row with base_failed, distance and kept.
 
     The base limits reject texts of under 50 words and those with over half their words repeated. The
     others are measured against their language and source; sources with few documents of a language
-    are pooled. Null languages and sources are groups of their own.
+    are pooled. Null languages and sources are groups of their own. Each row is judged by its own text,
+    also where its doc_id is null or repeated. Repeated lines or words alone do not reach the cutoff;
+    they add to what else is unusual about a text.
     """
     checkpoint_dir(docs.sparkSession)
     rows = text_statistics(docs).withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).checkpoint()
-    named = rows.withColumn("lang", F.coalesce("lang", F.lit(""))).withColumn("source", F.coalesce("source", F.lit("")))
-    passed = named.where(~F.col("base_failed"))
-    large = passed.groupBy("lang", "source").count().where(F.col("count") >= SMALLEST_GROUP).select("lang", "source", F.col("source").alias("source_pool"))
-    measured = (passed.join(broadcast_if_small(large), ["lang", "source"], "left").withColumn("source_pool", F.coalesce("source_pool", F.lit("(few)")))
-                .select("doc_id", "n_words", *GROUP, *(F.expr(x).alias(f"x_{i}") for i, x in enumerate(FEATURES))).checkpoint())
-    found = _measured(measured, typical_documents(measured)).select("doc_id", "distance")
-    return (rows.join(found, "doc_id", "left")
-            .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF)))
+    passed = rows.where(~F.col("base_failed")).withColumn("lang_pool", F.coalesce("lang", F.lit(""))).withColumn("source_pool", F.coalesce("source", F.lit("")))
+    large = passed.groupBy(*GROUP).count().where(F.col("count") >= SMALLEST_GROUP).select(*GROUP, F.lit(True).alias("large"))
+    measured = (passed.join(broadcast_if_small(large), GROUP, "left").withColumn("source_pool", F.when(F.col("large"), F.col("source_pool")).otherwise("(few)"))
+                .select(*rows.columns, *GROUP, *(F.expr(x).alias(f"x_{i}") for i, x in enumerate(FEATURES))).checkpoint())
+    typical = typical_documents(measured.select(*GROUP, *(f"x_{i}" for i in range(N))))
+    judged = _measured(measured, typical).select(*rows.columns, "distance", (F.col("distance") <= CUTOFF).alias("kept"))
+    failed = rows.where("base_failed").select("*", F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
+    return judged.unionByName(failed)

@@ -168,6 +168,15 @@ def test_quality_counts_repeats_and_rejects_outliers(spark):
     assert got[61]["n_repeat_words"] == 6 and got[62]["n_dup_lines"] == 1 and got[63]["n_words"] == 0 and got[63]["base_failed"]
 
 
+def test_quality_judges_rows_not_ids(spark):
+    rng = random.Random(5)
+    good = [" ".join("".join(rng.choices("abcdef", k=rng.randint(3, 7))) for _ in range(80)) for _ in range(60)]
+    odd = good[0].replace(" ", "### ")
+    rows = [*((1, t, None if i % 2 else "en", "s") for i, t in enumerate(good * 2)), (1, odd, "en", "s"), (None, odd, "en", "s"), (None, good[0], "en", "s"), (None, None, None, None)]
+    got = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert sorted((str(r["doc_id"]), r["kept"]) for r in got) == sorted([*[("1", True)] * 120, ("1", False), ("None", False), ("None", True), ("None", False)])
+
+
 def test_toxicity_learns_from_labels(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
