@@ -97,18 +97,25 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, fea
                 docs_seen[int(toxic == 1)] += 1
         yield pa.RecordBatch.from_arrays([pa.array([totals.tobytes()], pa.binary()), pa.array([docs_seen.tolist()], pa.list_(pa.int64()))], names=["totals", "seen"])
 
-    parts = rows.mapInArrow(count, "totals binary, seen array<long>").toLocalIterator()
-    totals, seen = np.zeros((2, 1 << BUCKET_BITS)), np.zeros(2)
-    for part in parts:
-        totals += np.frombuffer(part["totals"], "<u4").reshape(2, -1)
-        seen += part["seen"]
-    rate = (totals + 1) / (seen[:, None] + 2)
-    ratio = np.log(rate[1] / rate[0])
-    worth = np.abs(ratio) * np.sqrt(totals.sum(axis=0)) * (totals.sum(axis=0) >= 3)
-    best = np.sort(np.argsort(-worth, kind="stable")[:features])
-    best = best[worth[best] > 0]
-    slot = np.zeros(1 << BUCKET_BITS, dtype=np.uint16)
-    slot[best] = np.arange(1, len(best) + 1)
+    def choose(batches):
+        totals, seen = np.zeros((2, 1 << BUCKET_BITS)), np.zeros(2)
+        for batch in batches:
+            for part, docs_seen in zip(batch.column(0), batch.column(1).to_pylist()):
+                totals += np.frombuffer(part.as_buffer(), "<u4").reshape(2, -1)
+                seen += docs_seen
+        rate = (totals + 1) / (seen[:, None] + 2)
+        ratio = np.log(rate[1] / rate[0])
+        worth = np.abs(ratio) * np.sqrt(totals.sum(axis=0)) * (totals.sum(axis=0) >= 3)
+        best = np.sort(np.argsort(-worth, kind="stable")[:features])
+        best = best[worth[best] > 0]
+        slot = np.zeros(1 << BUCKET_BITS, dtype="<u2")
+        slot[best] = np.arange(1, len(best) + 1)
+        yield pa.RecordBatch.from_arrays([pa.array([slot.tobytes()], pa.binary()), pa.array([ratio[best].astype("<f8").tobytes()], pa.binary())], names=["slot", "ratio"])
+
+    # The sample is bounded, so one task can hold it; the driver only gets the features and their weights.
+    counts = rows.mapInArrow(count, "totals binary, seen array<long>").repartition(1)
+    chosen_features = counts.mapInArrow(choose, "slot binary, ratio binary").first()
+    slot, ratio = np.frombuffer(chosen_features["slot"], "<u2"), np.frombuffer(chosen_features["ratio"], "<f8")
     shared = spark.sparkContext.broadcast(slot)
 
     def kept(batches):
@@ -116,12 +123,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, fea
             found = [shared.value[np.frombuffer(ids.as_buffer(), "<u4")] for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.unique(f[f > 0]).astype("<u2").tobytes() for f in found], pa.binary())], names=["toxic", "hits"])
 
-    seen_rows = rows.mapInArrow(kept, "toxic int, hits binary").collect()
-    toxic = np.array([r["toxic"] == 1 for r in seen_rows], dtype=float)
-    if not toxic.any():
+    def fit(batches):
+        known = sorted((toxic == 1, hits) for batch in batches for toxic, hits in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        if known and known[-1][0]:
+            weights, bias = _fit([np.frombuffer(hits, "<u2") - 1 for _, hits in known], np.array([toxic for toxic, _ in known], dtype=float), ratio, penalty, toxic_weight)
+            yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([float(bias)], pa.float64())], names=["weights", "bias"])
+
+    fitted = rows.mapInArrow(kept, "toxic int, hits binary").repartition(1).mapInArrow(fit, "weights binary, bias double").first()
+    if fitted is None:
         return ToxicityModel(np.zeros_like(slot), np.zeros(1), -30.0)
-    weights, bias = _fit([np.frombuffer(r["hits"], "<u2") - 1 for r in seen_rows], toxic, ratio[best], penalty, toxic_weight)
-    return ToxicityModel(slot, np.concatenate([[0.0], weights]), float(bias))
+    return ToxicityModel(slot, np.concatenate([[0.0], np.frombuffer(fitted["weights"])]), fitted["bias"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
