@@ -9,6 +9,8 @@ how many times a day was delivered.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,6 +131,38 @@ def annual_precipitation(obs: DataFrame, wet_threshold: float = 0.1) -> DataFram
     )
 
 
+def rainfall_return_levels(obs: DataFrame, least_years: int = 10) -> DataFrame:
+    """The daily rainfall that each station exceeds once in 10, 50 and 100 years.
+
+    A Gumbel distribution is fitted to the wettest day of each year by its mean and standard deviation.
+    Stations with fewer than ``least_years`` years are left out.
+    """
+    fitted = annual_precipitation(obs).groupBy("stn").agg(
+        F.count(F.lit(1)).cast("int").alias("years"), F.avg("max_day").alias("m"), F.stddev_samp("max_day").alias("s")).filter(F.col("years") >= least_years)
+    return fitted.select("stn", "years", *(
+        (F.col("m") - F.col("s") * (math.sqrt(6) / math.pi * (0.5772156649 + math.log(-math.log(1 - 1 / period))))).alias(f"level_{period}")
+        for period in (10, 50, 100)))
+
+
+def warm_days_cold_nights(obs: DataFrame, days: int = 2) -> DataFrame:
+    """Days warmer than 90% and nights colder than 90% of the station's own record for the season, counted per year.
+
+    A day's season is every day at most ``days`` from its anniversary in any year; that of 29 February is 28 February in common years.
+    Each day is sent to the seasons that hold it, so no station's record is ever compared with itself.
+    """
+    daily = daily_temperatures(obs.filter("tm is not null")).select("stn", F.to_date("tm").alias("day"), "day_max", "day_min").filter("day_max is not null or day_min is not null")
+    near = daily.withColumn("near", F.explode(F.sequence(F.date_sub("day", days), F.date_add("day", days))))
+    month_day = F.date_format("near", "MMdd")
+    last_of_february = (month_day == "0228") & (F.month(F.date_add("near", 1)) == 3)
+    seasons = near.select("stn", "day_max", "day_min", F.explode(F.when(last_of_february, F.array(month_day, F.lit("0229"))).otherwise(F.array(month_day))).alias("season"))
+    limits = seasons.groupBy(F.col("stn").alias("of"), "season").agg(
+        F.expr("percentile_disc(0.9) within group (order by day_max)").alias("warm"), F.expr("percentile_disc(0.1) within group (order by day_min)").alias("cold"))
+    judged = daily.join(limits, F.col("stn").eqNullSafe(F.col("of")) & (F.date_format("day", "MMdd") == F.col("season")))
+    return judged.groupBy(F.col("stn").cast("bigint").alias("stn"), F.year("day").alias("year")).agg(
+        F.count("day_max").cast("int").alias("days_max"), F.count_if(F.col("day_max") > F.col("warm")).cast("int").alias("warm_days"),
+        F.count("day_min").cast("int").alias("days_min"), F.count_if(F.col("day_min") < F.col("cold")).cast("int").alias("cold_nights"))
+
+
 def station_extremes(obs: DataFrame) -> DataFrame:
     """Record highest and lowest temperature of each station and the earliest day of each."""
     hi = valid_temperature("ta_max")
@@ -346,3 +380,25 @@ h AS (SELECT stn, tm, r, date_diff('day', DATE '1970-01-01', tm) - row_number()
 SELECT stn, min(tm) AS start_day, max(tm) AS end_day, CAST(count(*) AS INTEGER) AS days, sum(r) AS total, max(r) AS peak
 FROM h GROUP BY stn, g HAVING count(*) >= 2
 """
+
+# DuckDB SQL stating the rainfall exceeded once in 10, 50 and 100 years over the table surface_obs.
+RAINFALL_RETURN_LEVELS_SQL = """
+WITH y AS (SELECT stn, year(tm) AS year, max(rn_d99) AS r FROM surface_obs WHERE rn_d99 >= 0 GROUP BY 1, 2),
+g AS (SELECT stn, CAST(count(*) AS INTEGER) AS years, avg(r) AS m, stddev_samp(r) * sqrt(6) / pi() AS b FROM y GROUP BY 1 HAVING count(*) >= 10)
+SELECT stn, years, m - b * (0.5772156649 + ln(-ln(1 - 1 / 10.0))) AS level_10, m - b * (0.5772156649 + ln(-ln(1 - 1 / 50.0))) AS level_50,
+       m - b * (0.5772156649 + ln(-ln(1 - 1 / 100.0))) AS level_100 FROM g
+"""
+
+# DuckDB SQL stating the warm days and cold nights, from the dates of every season in every year.
+WARM_DAYS_COLD_NIGHTS_SQL = """
+WITH d AS (SELECT stn, CAST(tm AS DATE) AS day, max(CASE WHEN ta_max > -99 THEN ta_max END) AS hi, min(CASE WHEN ta_min > -99 THEN ta_min END) AS lo
+           FROM surface_obs WHERE tm IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT month(x) AS m, day(x) AS n FROM (SELECT DATE '2000-01-01' + CAST(i AS INTEGER) AS x FROM range(366) r(i))),
+y AS (SELECT CAST(i AS INTEGER) AS y FROM range((SELECT min(year(day)) - 1 FROM d), (SELECT max(year(day)) + 2 FROM d)) r(i)),
+a AS (SELECT m, n, make_date(y, m, least(n, day(last_day(make_date(y, m, 1))))) AS same FROM k, y),
+s AS (SELECT m, n, same + CAST(i AS INTEGER) AS day FROM a, range(-2, 3) r(i)),
+l AS (SELECT stn, m, n, quantile_disc(hi, 0.9) AS warm, quantile_disc(lo, 0.1) AS cold FROM d JOIN s USING (day) GROUP BY 1, 2, 3)
+SELECT d.stn, CAST(year(day) AS INTEGER) AS year, CAST(count(hi) AS INTEGER) AS days_max, CAST(count(*) FILTER (WHERE hi > warm) AS INTEGER) AS warm_days,
+       CAST(count(lo) AS INTEGER) AS days_min, CAST(count(*) FILTER (WHERE lo < cold) AS INTEGER) AS cold_nights
+FROM d JOIN l ON l.stn IS NOT DISTINCT FROM d.stn AND m = month(day) AND n = day(day) WHERE hi IS NOT NULL OR lo IS NOT NULL GROUP BY 1, 2
+"""

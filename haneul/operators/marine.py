@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haneul.functions.geo import great_circle_km
 from haneul.functions.values import usable_marine, within
+from haneul.operators.geo import connected_components, with_cell, with_neighbour_cells
 from haneul.schemas import MARINE_OBS_COLUMNS
 
 MARINE_MEASURES = ["wh_m", "wd_deg", "ws_m_s", "ws_gst", "tw_c", "ta_c", "pa_hpa", "hm_percent"]
@@ -243,3 +245,43 @@ e AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY stn_id ORDER BY
 SELECT stn_id, min(tm_kst) AS start_at, max(tm_kst) AS end_at, count(*) AS readings, max(wind) AS max_wind, max(wave) AS max_wave FROM e GROUP BY stn_id, episode
 """
 
+
+def regional_storms(marine: DataFrame, km: float = 100.0, calm_hours: int = 6) -> DataFrame:
+    """Rough-sea episodes of nearby stations joined into storms, with duration, stations and greatest wind and waves.
+
+    Episodes of two stations belong together if at most ``calm_hours`` lie between them and some place of one is at most ``km`` from one of
+    the other, directly or through further episodes. Only episodes in neighbouring cells on a common day are compared.
+    """
+    episodes = rough_sea_episodes(marine, f"{calm_hours} hours").checkpoint()
+    rough = marine.filter((F.col("ws_m_s").between(14, 75) | F.col("wh_m").between(3, 25)) & F.col("lon_deg").isNotNull() & F.col("lat_deg").isNotNull())
+    at = rough.select(F.col("stn_id").alias("stn"), F.to_date("tm_kst").alias("day"), "tm_kst", F.col("lon_deg").alias("lon"), F.col("lat_deg").alias("lat")).distinct()
+    by_day = episodes.select("stn_id", "start_at", "end_at", F.explode(F.sequence(F.to_date("start_at"), F.to_date("end_at"))).alias("on"))
+    places = by_day.join(at, (F.col("stn_id") == F.col("stn")) & (F.col("on") == F.col("day")) & F.col("tm_kst").between(F.col("start_at"), F.col("end_at"))) \
+        .select("stn_id", "start_at", "end_at", "lon", "lat").distinct()
+    calm = F.make_dt_interval(hours=F.lit(calm_hours))
+    cells = places.withColumn("day", F.explode(F.sequence(F.to_date("start_at"), F.to_date(F.col("end_at") + calm)))).checkpoint()
+    left = with_neighbour_cells(cells, "lon", "lat", km)
+    right = with_cell(cells, "lon", "lat", km).select("day", "cx", "cy", "cz", *(F.col(c).alias(f"r_{c}") for c in places.columns))
+    linked = left.join(right, ["day", "cx", "cy", "cz"]).filter(
+        (F.col("stn_id") != F.col("r_stn_id")) & (F.col("r_start_at") <= F.col("end_at") + calm) & (F.col("start_at") <= F.col("r_end_at") + calm)
+        & (great_circle_km("lon", "lat", "r_lon", "r_lat") <= km))
+    links = linked.select(F.struct("start_at", "stn_id").alias("src"), F.struct(F.col("r_start_at").alias("start_at"), F.col("r_stn_id").alias("stn_id")).alias("dst")).distinct().checkpoint()
+    storms = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")).distinct(), links)
+    return episodes.join(storms, F.struct("start_at", "stn_id") == F.col("node")).groupBy("label").agg(
+        F.max("end_at").alias("end_at"), F.count_distinct("stn_id").alias("stations"), F.count(F.lit(1)).alias("episodes"), F.max("max_wind").alias("max_wind"), F.max("max_wave").alias("max_wave")) \
+        .select("label.start_at", F.col("label.stn_id").alias("first_stn"), "end_at", "stations", "episodes", "max_wind", "max_wave")
+
+
+# DuckDB SQL stating the storms, by comparing all episodes with each other.
+REGIONAL_STORMS_SQL = f"""
+WITH RECURSIVE e AS MATERIALIZED ({ROUGH_SEA_EPISODES_SQL}),
+p AS MATERIALIZED (SELECT DISTINCT e.stn_id, start_at, end_at, lon_deg AS lon, lat_deg AS lat FROM e JOIN marine_obs o ON o.stn_id = e.stn_id AND tm_kst BETWEEN start_at AND end_at
+      WHERE (ws_m_s BETWEEN 14 AND 75 OR wh_m BETWEEN 3 AND 25) AND lon_deg IS NOT NULL AND lat_deg IS NOT NULL),
+l AS MATERIALIZED (SELECT DISTINCT a.stn_id AS s, a.start_at AS t, b.stn_id AS s2, b.start_at AS t2 FROM p a JOIN p b ON a.stn_id <> b.stn_id
+      AND b.start_at <= a.end_at + INTERVAL 6 HOUR AND a.start_at <= b.end_at + INTERVAL 6 HOUR
+      WHERE 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2) + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) <= 100),
+r AS (SELECT s, t, s AS s0, t AS t0 FROM l UNION SELECT l.s2, l.t2, s0, t0 FROM r JOIN l USING (s, t)),
+g AS (SELECT s, t, min((t0, s0)) AS storm FROM r GROUP BY 1, 2)
+SELECT min(start_at) AS start_at, arg_min(stn_id, (start_at, stn_id)) AS first_stn, max(end_at) AS end_at, count(DISTINCT stn_id) AS stations, count(*) AS episodes,
+       max(max_wind) AS max_wind, max(max_wave) AS max_wave FROM e JOIN g ON s = stn_id AND t = start_at GROUP BY storm
+"""

@@ -93,6 +93,24 @@ def station_relocations(reports: DataFrame) -> DataFrame:
         F.col("at.lon").alias("new_lon"), F.col("at.lat").alias("new_lat"), great_circle_km("old.lon", "old.lat", "at.lon", "at.lat").alias("distance_km"))
 
 
+def relocation_temperature_shift(reports: DataFrame, obs: DataFrame, stations: DataFrame, days: int = 365) -> DataFrame:
+    """How far each move of a station shifted its temperature against its neighbours'.
+
+    Compares the average departure (see ``neighbour_temperature_check``) of the ``days`` days up to the last list with the old position
+    with that of the ``days`` days from the first list with the new one. Days without a departure are skipped.
+    """
+    moves = station_relocations(reports).select("report_id", "stn_id", "previous_at", "seen_at", "distance_km").checkpoint()
+    spans = moves.select("report_id", "stn_id", F.to_date("previous_at").alias("left_on"), F.to_date("seen_at").alias("came_on"))
+    departures = neighbour_temperature_check(obs, stations).select("stn", F.to_date("tm").alias("day"), "departure")
+    old = F.col("day").between(F.date_sub("left_on", days - 1), F.col("left_on"))
+    new = F.col("day").between(F.col("came_on"), F.date_add("came_on", days - 1))
+    compared = departures.join(broadcast_if_small(spans), (F.col("stn") == F.col("stn_id")) & (old | new)).groupBy("report_id", "stn_id").agg(
+        F.count_if(old).alias("days_before"), F.count_if(new).alias("days_after"),
+        F.avg(F.when(old, F.col("departure"))).alias("before"), F.avg(F.when(new, F.col("departure"))).alias("after"))
+    return moves.join(compared, ["report_id", "stn_id"], "left").select(
+        *moves.columns, *(F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("days_before", "days_after")), "before", "after", (F.col("after") - F.col("before")).alias("shift"))
+
+
 def basin_rainfall(obs: DataFrame, reports: DataFrame) -> DataFrame:
     """Daily mean rainfall of every river basin, each of its stations weighted equally.
 

@@ -85,3 +85,13 @@ def gap_fill_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_event_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive wet days per station with their total and peak rainfall."""
     return ops.rain_event_spells(_obs(spark, data_dir))
+
+
+def rainfall_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rainfall exceeded once in 10, 50 and 100 years per station."""
+    return ops.rainfall_return_levels(_obs(spark, data_dir))
+
+
+def warm_days_cold_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusually warm days and cold nights per station and year."""
+    return ops.warm_days_cold_nights(_obs(spark, data_dir))

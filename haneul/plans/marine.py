@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haneul.operators import marine as ops
+from haneul.session import checkpoint_dir
 from haneul.sources.tables import read_table
 
 
@@ -67,3 +68,9 @@ def marine_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
 def rough_sea_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of strong wind or high waves at each marine station."""
     return ops.rough_sea_episodes(read_table(spark, data_dir, "marine_obs"))
+
+
+def regional_storms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms: rough-sea episodes of nearby stations joined together."""
+    checkpoint_dir(spark)
+    return ops.regional_storms(_marine(spark, data_dir))

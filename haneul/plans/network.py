@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haneul.operators import network as ops
+from haneul.session import checkpoint_dir
 from haneul.sources.tables import read_table
 
 
@@ -26,3 +27,9 @@ def station_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def basin_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean rainfall of every river basin."""
     return ops.basin_rainfall(read_table(spark, data_dir, "surface_obs"), read_table(spark, data_dir, "station_reports"))
+
+
+def relocation_temperature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift of each moved station's temperature against its neighbours'."""
+    checkpoint_dir(spark)
+    return ops.relocation_temperature_shift(*(read_table(spark, data_dir, t) for t in ("station_reports", "surface_obs", "land_stations")))

@@ -52,6 +52,23 @@ def test_moved_stations_of_whole_tables(spark, sf_dir, odd_dir):
         assert want and got.where("distance_km <= 0").count() == 0
 
 
+def test_shifts_of_moved_stations_of_whole_tables(spark, sf_dir, odd_dir):
+    for data_dir in (sf_dir, odd_dir):
+        departures = {}
+        for r in network_jobs.neighbour_temperature_check(spark, data_dir).collect():
+            departures.setdefault(r["stn"], []).append((r["tm"], r["departure"]))
+        want = []
+        for r in network_jobs.station_relocations(spark, data_dir).collect():
+            old, new = r["previous_at"].date(), r["seen_at"].date()
+            before = [d for day, d in departures.get(r["stn_id"], ()) if 0 <= (old - day).days < 365]
+            after = [d for day, d in departures.get(r["stn_id"], ()) if 0 <= (day - new).days < 365]
+            means = [sum(x) / len(x) if x else None for x in (before, after)]
+            want.append((r["report_id"], r["stn_id"], r["previous_at"], r["seen_at"], r["distance_km"], len(before), len(after), *means,
+                         None if None in means else means[1] - means[0]))
+        assert want
+        assert_same_rows(rows_of(network_jobs.relocation_temperature_shift(spark, data_dir)), want)
+
+
 def test_basins_follow_the_latest_list(spark):
     lists = [(1, "aws", DAY, 200, station_list((1, 1, 1, "Han"), (2, 1, 1, "Han"))), (2, "AWS", DAY + datetime.timedelta(1), 200, station_list((2, 1, 1, "Geum"))),
              (3, "SFC", DAY + datetime.timedelta(2), 200, station_list((1, 1, 1, "Nakdong")))]
