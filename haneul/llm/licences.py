@@ -1,8 +1,8 @@
 """The licence of every file: from its own notice, else from the nearest licence file above it.
 
-A file that holds most of a licence's full text or of its standard source header has that licence. In
-other files, passages that speak of a licence are compared with short notices by the cosine of their
-TF-IDF vectors. Files without a notice take the licence of the closest directory that has a licence file,
+Licence files and source headers are compared with full licence texts and standard headers, and in other
+files the passages that speak of a licence with short notices, by the cosine of sparse TF-IDF vectors.
+Files without a notice take the licence of the closest directory that has a licence file,
 found by joins on directory paths.
 """
 
@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from importlib.resources import files as package_files
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,7 +59,7 @@ NOTICES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
-SPEAKS_OF_LICENCE = re.compile(r"licen[cs]|redistribution|permission is", re.I)
+SPEAKS_OF_LICENCE = re.compile(r"licen[cs]|redistribution|permission (is|to)", re.I)
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-.][^/]*)?$"
 TERM = re.compile(r"\w+")
 
@@ -73,44 +74,72 @@ def licence_texts() -> list[tuple[str, str]]:
 
 
 class TextMatcher:
-    """Finds the licence text of which a file holds most, whatever else is in the file."""
+    """Finds the licence text most like some part of a file, whatever else is in the file.
+
+    Texts are sparse TF-IDF vectors of their three-word runs, compared by cosine.
+    """
 
     def __init__(self, texts: list[tuple[str, str]]):
-        self.names, self.sizes, self.holders = [name for name, _ in texts], [], {}
-        for i, (_, text) in enumerate(texts):
-            runs = self._runs(text)
-            self.sizes.append(len(runs))
-            for run in runs:
-                self.holders.setdefault(run, []).append(i)
+        counts = [Counter(self.runs(text)) for _, text in texts]
+        holders = Counter(run for found in counts for run in found)
+        self.names = [name for name, _ in texts]
+        self.weight = {run: 1 + math.log((1 + len(texts)) / (1 + n)) for run, n in holders.items()}
+        self.unknown = 1 + math.log(1 + len(texts))
+        self.vectors = [self.vector(found) for found in counts]
+        self.squares = [sum(x * x for x in vector.values()) for vector in self.vectors]
+        self.holders = defaultdict(list)
+        for i, found in enumerate(counts):
+            for run in found:
+                self.holders[run].append(i)
 
     @staticmethod
-    def _runs(text: str) -> dict[tuple[str, str, str], int]:
-        """Three-word runs and the first place of each."""
+    def runs(text: str) -> list[tuple[str, str, str]]:
         words = TERM.findall(text.lower())
-        return {run: i for i, run in reversed([*enumerate(zip(words, words[1:], words[2:]))])}
+        return [*zip(words, words[1:], words[2:])]
+
+    def vector(self, counts: Counter) -> dict[tuple[str, str, str], float]:
+        return {run: n * self.weight.get(run, self.unknown) for run, n in counts.items()}
+
+    def spans(self, runs: list[tuple[str, str, str]]) -> dict[int, tuple[int, int]]:
+        """For each licence text with a run in common, the part of the file where the squared weights of
+        common runs exceed those of all others the most."""
+        squares = [self.weight.get(run, self.unknown) ** 2 for run in runs]
+        before = [0.0, *accumulate(squares)]
+        places = defaultdict(list)
+        for place, run in enumerate(runs):
+            for i in self.holders.get(run, ()):
+                places[i].append(place)
+        spans = {}
+        for i, found in places.items():
+            most, gain, start, last = 0.0, 0.0, 0, 0
+            for place in found:
+                gain -= before[place] - before[last]
+                if gain <= 0:
+                    gain, start = 0.0, place
+                gain, last = gain + squares[place], place + 1
+                if gain > most:
+                    most, spans[i] = gain, (start, last)
+        return spans
 
     def __call__(self, text: str | None, least: float) -> tuple[float, str | None]:
-        """The share of its three-word runs found, and the licence, of the texts with a share of ``least`` on.
+        """Similarity and name of the licence text found, of those with a similarity of ``least`` on.
 
-        Where texts overlap, the one with the most runs found over those missing counts, so a licence wins
+        Where several fit the same part, the one that shares the most over what it lacks counts, so a licence wins
         over a shorter one that it repeats. Of texts that follow each other, the first counts.
         """
         if not text or not SPEAKS_OF_LICENCE.search(text):
             return 0.0, None
-        places = defaultdict(list)
-        for run, place in self._runs(text).items():
-            for i in self.holders.get(run, ()):
-                places[i].append(place)
-        fitting = []
-        for i, found in places.items():
-            n, size = len(found), self.sizes[i]
-            if n >= least * size:
-                found.sort()
-                fitting.append((2 * n - size, n / size, self.names[i], found[n // 10], found[-1 - n // 10]))
-        best = (0, 0.0, None, 0, 0)
+        runs, fitting = self.runs(text), []
+        for i, (start, end) in self.spans(runs).items():
+            part = self.vector(Counter(runs[start:end]))
+            common = sum(x * self.vectors[i].get(run, 0.0) for run, x in part.items())
+            similarity = common / math.sqrt(self.squares[i] * sum(x * x for x in part.values()))
+            if similarity >= least:
+                fitting.append((2 * common - self.squares[i], similarity, self.names[i], start, end))
+        best = (0.0, 0.0, None, 0, 0)
         while fitting:
             best = max(fitting)
-            fitting = [f for f in fitting if f[4] < best[3]]
+            fitting = [f for f in fitting if f[4] <= best[3]]
         return best[1:3]
 
 

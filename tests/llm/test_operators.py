@@ -254,7 +254,7 @@ def test_whole_licence_files_and_source_headers(spark):
     full = dict(licences.licence_texts()[::-1])
     gpl_header = full["GPL-2.0"][full["GPL-2.0"].index("    This program is free software"):].split("You should have")[0]
     want = {"MIT": installed_licence("pytest", "LICENSE"), "BSD-3-Clause": installed_licence("psutil", "LICENSE"), "BSD-2-Clause": installed_licence("packaging", "LICENSE.BSD"),
-            **{name: "Copyright (C) 2020 Some One\n\n" + full[name] for name in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "Apache-2.0")}}
+            **{name: "Copyright (C) 2020 Some One\n\n" + full[name] for name in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "Apache-2.0", "ISC")}}
     files = [(f"{name}/LICENSE", text) for name, text in want.items()] + [(f"{name}/src/x.py", "code") for name in want]
     files += [("MIT/old.c", "/*\n" + re.sub("(?m)^ *", " * ", gpl_header) + "\n */\nint main() { return 0; }\n" * 50),
               ("MIT/bsd.py", re.sub("(?m)^", "# ", want["BSD-2-Clause"]) + "\nimport os\n" * 50), ("both/COPYING", want["BSD-3-Clause"] + "\nBundled:\n" + full["GPL-3.0"])]
@@ -263,11 +263,36 @@ def test_whole_licence_files_and_source_headers(spark):
                    "MIT/old.c": "GPL-2.0", "MIT/bsd.py": "BSD-2-Clause", "both/COPYING": "BSD-3-Clause"}
 
 
+def test_licence_similarity_equals_brute_force():
+    texts = [("A", "a licence to use and copy the work and to use and sell the work"), ("B", "a licence to use and copy the work for ever"),
+             ("C", "no redistribution of the work and to use and copy")]
+    matcher, rng = licences.TextMatcher(texts), random.Random(5)
+    for _ in range(60):
+        parts = [text.split()[rng.randrange(4):] for _, text in rng.sample(texts, 2)]
+        words = ["x", "licence", "y", *parts[0], *rng.choices("pqrs", k=rng.randrange(5)), *parts[1], "z"]
+        runs = [*zip(words, words[1:], words[2:])]
+        weights = [matcher.weight.get(run, matcher.unknown) ** 2 for run in runs]
+        fitting = []
+        for i, (name, text) in enumerate(texts):
+            own = matcher.vectors[i]
+            signed = [w if run in own else -w for run, w in zip(runs, weights)]
+            places = [(a, b) for a in range(len(runs)) for b in range(a + 1, len(runs) + 1)]
+            most = max(sum(signed[a:b]) for a, b in places)
+            start, end = matcher.spans(runs)[i]
+            assert sum(signed[start:end]) == pytest.approx(most)
+            terms = sorted({*own, *runs[start:end]})
+            x = np.array([runs[start:end].count(t) * matcher.weight.get(t, matcher.unknown) for t in terms])
+            y = np.array([own.get(t, 0.0) for t in terms])
+            fitting.append((x @ y / np.sqrt((x @ x) * (y @ y)), name))
+        similarity, name = matcher(" ".join(words), 0.5)
+        assert name is None and max(fitting)[0] < 0.5 or any(n == name and s == pytest.approx(similarity) for s, n in fitting)
+
+
 def test_empty_tables(spark):
     none = documents(spark, TEXTS).where(F.lit(False))
     _, definition = library("word_bpe_49k.json")
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     for found in (packing.pack(packing.cut_documents(none, definition, 1, 64), 64), jaccard.similar_documents(none), decontamination.benchmark_hits(none, items),
-                  quality.quality_verdicts(none), toxicity.score_toxicity(none, toxicity.train_toxicity(none, labels)), tokens.token_counts(none, definition, 9)):
+                  quality.quality_verdicts(none), licences.file_licences(none.withColumnRenamed("source", "path")), toxicity.score_toxicity(none, toxicity.train_toxicity(none, labels)), tokens.token_counts(none, definition, 9)):
         assert found.count() == 0
