@@ -108,8 +108,7 @@ def surface_upsert(spark: SparkSession, data_dir: str, table: str | None = None)
     """
     table = table or _keyed_table(SURFACE_KEYED_TABLE, data_dir)
     updates = ops.surface_upsert_rows(_lines(spark, data_dir)).withColumn("month", F.date_format("tm", "yyyy-MM"))
-    upsert_table(updates, table, ["stn", "tm"], ["applied"], "month", ops.latest_row_per_key)
-    return spark.table(table).select(*SURFACE_SCHEMA.fieldNames())
+    return upsert_table(updates, table, ["stn", "tm"], ["applied"], "month", ops.latest_row_per_key).select(*SURFACE_SCHEMA.fieldNames())
 
 
 def marine_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -119,5 +118,4 @@ def marine_upsert(spark: SparkSession, data_dir: str, table: str | None = None)
     rewritten."""
     table = table or _keyed_table(MARINE_KEYED_TABLE, data_dir)
     updates = read_table(spark, data_dir, "marine_obs").withColumn("month", F.date_format("tm_kst", "yyyy-MM"))
-    upsert_table(updates, table, ["stn_id", "tm_kst"], ["received_at"], "month", ops.latest_row_per_key)
-    return spark.table(table).select(*MARINE_OBS_COLUMNS)
+    return upsert_table(updates, table, ["stn_id", "tm_kst"], ["received_at"], "month", ops.latest_row_per_key).select(*MARINE_OBS_COLUMNS)

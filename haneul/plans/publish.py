@@ -15,7 +15,7 @@ from haneul.schemas import ANNUAL_LABELS, MARINE_DAILY_LABELS, SURFACE_COLUMNS,
 from haneul.session import output_root
 from haneul.sources.sinks import replace_table, write_period_csv as write_period_folders
 from haneul.sources.tables import read_table
-from haneul.sources.versions import add_batch, commit, find_table, write_version
+from haneul.sources.versions import add_batch, commit, current_version, find_table, write_partitions, write_version
 
 SENT_FILES_TABLE = "raw_data.sent_files"
 YEAR_TABLE = "raw_data.surface_kor_by_year"
@@ -58,7 +58,7 @@ def write_period_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def year_partitioned_land_table(spark: SparkSession, data_dir: str, table: str = YEAR_TABLE,
                                 years: list[int] | None = None) -> DataFrame:
     """Store the land table partitioned by year. A full load replaces the table; loading
-    chosen ``years`` replaces only their partitions (dynamic partition overwrite).
+    chosen ``years`` replaces only their partitions.
 
     Returns the stored row count of each year.
     """
@@ -68,11 +68,10 @@ def year_partitioned_land_table(spark: SparkSession, data_dir: str, table: str =
         rows = rows.filter(F.col("year").isin(*years))
     rows = rows.hint("rebalance", "year")
     if years and find_table(spark, table):
-        rows.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic") \
-            .insertInto(table, overwrite=True)
+        commit(spark, {table: write_partitions(rows, table)})
     else:
         replace_table(rows, table, ["year"])
-    return spark.table(table).groupBy("year").agg(F.count(F.lit(1)).alias("rows")).orderBy("year")
+    return current_version(spark, table).read(spark).groupBy("year").agg(F.count(F.lit(1)).alias("rows")).orderBy("year")
 
 
 def register_adhoc_views(spark: SparkSession, data_dir: str) -> list[str]:

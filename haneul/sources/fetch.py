@@ -3,7 +3,7 @@
 Requests are rows (run_id, feed, period, url). They are spread over ``parallelism`` partitions,
 which caps how many requests run at once, and each partition calls a transport on its batch of
 addresses with ``mapInPandas``. A transport takes a list of addresses and returns one
-(status_code, body, error) per address; a failure never raises, it comes back as an error with
+(status_code, body, error) per address, at once or one after another; a failure never raises, it comes back as an error with
 a null or non-200 status. Fetching has side effects and Spark may rerun a task, so callers save
 the fetched rows before parsing them.
 """
@@ -58,7 +58,7 @@ class HttpTransport:
         return last_error
 
     def __call__(self, urls):
-        return [self.fetch_one(u) for u in urls]
+        return (self.fetch_one(u) for u in urls)
 
 
 def fetch_reports(requests: DataFrame, transport, parallelism: int = 8) -> DataFrame:
@@ -68,11 +68,11 @@ def fetch_reports(requests: DataFrame, transport, parallelism: int = 8) -> DataF
 
     def run(batches):
         for pdf in batches:
-            stamps = []
-            results = []
-            for url in pdf["url"].tolist():
+            stamps, results = [datetime.datetime.now()], []
+            for result in transport(pdf["url"].tolist()):
+                results.append(result)
                 stamps.append(datetime.datetime.now())
-                results.extend(transport([url]))
+            stamps.pop()  # each address is asked for when the one before has its answer
             out = pdf.copy()
             out["requested_at"] = pd.to_datetime(pd.Series(stamps, dtype="object"))
             out["status_code"] = pd.array([r[0] for r in results], dtype="Int32")

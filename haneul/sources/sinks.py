@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haneul.sources.versions import commit, find_table, write_version
+from haneul.sources.versions import commit, current_version, find_table, write_partitions, write_version
 
 
 def replace_table(df: DataFrame, name: str, partition_by=None) -> str:
@@ -51,20 +51,17 @@ def write_period_csv(df: DataFrame, path: str, period_col: str = "period") -> st
 def upsert_table(updates: DataFrame, name: str, keys, order_cols, partition_col: str, rows_for_key) -> DataFrame:
     """Merge ``updates`` into the partitioned table ``name``: per key the row that
     ``rows_for_key(frame, keys, order_cols)`` picks wins, and only partitions the updates touch
-    are rewritten (dynamic partition overwrite). ``partition_col`` must be a function of the key,
-    so a key always lives in one partition. A rerun with the same updates changes nothing.
-    Rows without a partition value are kept like any others. A large partition is written by several
-    tasks."""
+    are rewritten, in new folders, so a failed write leaves the table as it was and earlier results stay readable.
+    ``partition_col`` must be a function of the key, so a key always lives in one partition. A rerun with the same
+    updates changes nothing. Rows without a partition value are kept like any others. A large partition is written
+    by several tasks."""
     spark = updates.sparkSession
     if not find_table(spark, name):
         replace_table(rows_for_key(updates, keys, order_cols).hint("rebalance", partition_col), name, [partition_col])
-        return spark.table(name)
-    from haneul.session import checkpoint_dir
-    checkpoint_dir(spark)
+        return current_version(spark, name).read(spark)
     touched = updates.select(F.col(partition_col).alias("_touched")).distinct()
     current = spark.table(name)
     existing = current.join(touched, F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi")
     merged = rows_for_key(existing.unionByName(updates.select(*current.columns)), keys, order_cols)
-    merged.select(*current.columns).checkpoint().hint("rebalance", partition_col) \
-        .write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
-    return spark.table(name)
+    commit(spark, {name: write_partitions(merged.hint("rebalance", partition_col), name)})
+    return current_version(spark, name).read(spark)

@@ -5,7 +5,11 @@ current version. One commit may name several tables, which then change together
 ``<warehouse>/_commits``; each lists the current version of every saved table, and the highest number counts. Of two writers of
 one number the second starts again from what the first has written.
 
+A version may also replace single partitions of a table. Its other partitions then stay in the folders of earlier versions.
+
 Earlier versions stay on disk, so that results read from them remain readable. Remove them once nobody does.
+Spark looks up the partitions of a catalog table only when a query runs, so ``spark.table`` on a partitioned table follows later
+commits; ``Version.read`` always gives the rows of that version.
 The warehouse needs a file system that renames in one step and refuses to rename onto an existing name, as HDFS does.
 """
 
@@ -13,7 +17,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +27,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # what Spark names the folder of rows without a partition value
+
+
 class Version(NamedTuple):
-    """Rows written for a table: their folder, their schema as JSON and the columns they are partitioned by."""
+    """Rows written for a table: their folder, their schema as JSON and the columns they are partitioned by.
+
+    ``partitions`` gives the folder of each partition where they don't all lie in ``path``.
+    """
 
     path: str
     schema: str
     partition_by: list[str]
+    partitions: dict[str, str] | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(StructType.fromJson(json.loads(self.schema)))
+        schema = StructType.fromJson(json.loads(self.schema))
+        reader = spark.read.schema(schema)
+        if self.partitions is not None:
+            roots = {folder.rpartition("/")[0] for folder in self.partitions.values()}
+            parts = [reader.option("basePath", root).parquet(*[f for f in self.partitions.values() if f.rpartition("/")[0] == root]) for root in sorted(roots)]
+            return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema))
         return (reader if self.partition_by else reader.option("recursiveFileLookup", True)).parquet(self.path)
 
 
@@ -71,6 +89,26 @@ def write_version(df: DataFrame, name: str, partition_by=None) -> Version:
     return Version(path, df.schema.json(), list(partition_by or []))
 
 
+def write_partitions(df: DataFrame, name: str) -> Version:
+    """Writes new versions of those partitions of a saved table that ``df`` has rows for; the table has one partition column.
+
+    On ``commit`` all others stay as they are then, so writers of different partitions don't disturb each other.
+    """
+    current = current_version(df.sparkSession, name)
+    columns = StructType.fromJson(json.loads(current.schema)).fieldNames()
+    written = write_version(df.select(*columns), name, current.partition_by)
+    return written._replace(schema=current.schema, partitions=_partitions(df.sparkSession, written))
+
+
+def _partitions(spark: SparkSession, version: Version) -> dict[str, str]:
+    """The folder of each partition by its ``column=value`` name."""
+    if version.partitions is not None:
+        return version.partitions
+    folder, fs = _files(spark, version.path)
+    names = [f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()]
+    return {name: f"{version.path}/{name}" for name in names if "=" in name}
+
+
 def _latest(spark: SparkSession) -> tuple[int, dict[str, Version]]:
     folder, fs = _files(spark, f"{_warehouse(spark)}/_commits")
     names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
@@ -90,15 +128,17 @@ def commit(spark: SparkSession, versions: dict[str, Version]) -> None:
     log = f"{_warehouse(spark)}/_commits"
     while True:
         number, tables = _latest(spark)
+        changed = {name: v if v.partitions is None or name not in tables else v._replace(partitions=_partitions(spark, tables[name]) | v.partitions)
+                   for name, v in versions.items()}
         draft = f"{log}/_{uuid.uuid4().hex}"
         path, fs = _files(spark, draft)
         stream = fs.create(path)
-        stream.write(bytearray(json.dumps(tables | versions, ensure_ascii=False).encode()))
+        stream.write(bytearray(json.dumps(tables | changed, ensure_ascii=False).encode()))
         stream.close()
         if move(spark, draft, f"{log}/{number + 1:012}.json"):
             break
         fs.delete(path, False)
-    for name, version in versions.items():
+    for name, version in changed.items():
         _register(spark, name, version)
 
 
@@ -122,7 +162,14 @@ def _register(spark: SparkSession, name: str, version: Version) -> None:
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in StructType.fromJson(json.loads(version.schema)))
     layout = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else "OPTIONS (recursiveFileLookup 'true')"
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{version.path}'")
-    if version.partition_by:
+    if version.partitions:
+        parts = []
+        for part, folder in version.partitions.items():
+            column, _, value = part.partition("=")
+            value = "null" if value == NULL_PARTITION else "'{}'".format(unquote(value).replace("\\", "\\\\").replace("'", "\\'"))
+            parts.append(f"PARTITION (`{column}` = {value}) LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
+    elif version.partition_by and version.partitions is None:
         spark.catalog.recoverPartitions(name)
 
 

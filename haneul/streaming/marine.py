@@ -1,9 +1,9 @@
 """Continuously maintained marine results on Structured Streaming.
 
 Inputs are streams of marine observation rows in arrival order. Results are kept in Parquet
-datasets that every micro-batch updates idempotently (see ``haneul.streaming.sinks``), with the
-stream's progress and state in its checkpoint, so a restart resumes without losing or
-double-counting rows.
+datasets, to which every micro-batch adds so that repeating it changes nothing (see
+``haneul.streaming.sinks``), and the stream's progress in its checkpoint. So a restart resumes
+without losing or double-counting rows.
 
 * ``hourly_windows``: per station and event-time hour, every row counted however late.
 * ``first_received``: repeated deliveries dropped, the first-received copy kept.
@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haneul.operators.marine import latest_marine_state
 from haneul.operators.sequence import sea_temperature_jumps
 from haneul.schemas import MARINE_OBS_COLUMNS
-from haneul.streaming.sinks import path_exists, touched_partitions, upsert_partitions
+from haneul.streaming.sinks import path_exists, read_batches, touched_partitions, upsert_partitions, write_batch_folder
 
 
 def _run(writer, checkpoint: str):
@@ -28,24 +29,35 @@ def _run(writer, checkpoint: str):
     return q
 
 
-def _hourly_aggs():
-    tw = F.when(F.col("tw_c").between(-3, 40), F.col("tw_c"))
-    ws = F.when(F.col("ws_m_s").between(0, 75), F.col("ws_m_s"))
-    return [F.count(F.lit(1)).alias("obs"), F.avg(tw).alias("tw_mean"), F.max(ws).alias("ws_max")]
+def _greatest_wind():
+    return F.max(F.when(F.col("ws_m_s").between(0, 75), F.col("ws_m_s"))).alias("ws_max")
+
+
+def _maintained(marine_stream: DataFrame, partial, combined, out_path: str, checkpoint: str) -> DataFrame:
+    """Results that grow with the stream and need every late row.
+
+    Each micro-batch saves its ``partial`` result in a folder of its own, which a replay of the batch replaces; nothing
+    saved is ever rewritten and the stream keeps no state. Reading gives all partial results ``combined``.
+    """
+    spark = marine_stream.sparkSession
+    _run(marine_stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch_folder(partial(batch), out_path, batch_id)), checkpoint)
+    saved = read_batches(spark, out_path)
+    return combined(partial(spark.createDataFrame([], marine_stream.schema)) if saved is None else saved)
 
 
 def hourly_windows(marine_stream: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
-    """Hourly windows of observation time per station, kept in the stream's state and upserted
-    into ``out_path`` (partitioned by day) as they change; late rows update their old window."""
-    agg = marine_stream.groupBy("stn_id", F.window("tm_kst", "1 hour").alias("w")).agg(*_hourly_aggs())
+    """Hourly windows of observation time per station; every row counts once, however late."""
+    def partial(rows):
+        tw = F.when(F.col("tw_c").between(-3, 40), F.col("tw_c"))
+        return (rows.groupBy(F.col("stn_id").cast("bigint").alias("stn_id"), F.window("tm_kst", "1 hour").alias("w"))
+                .agg(F.count(F.lit(1)).alias("obs"), F.sum(tw).alias("tw_sum"), F.count(tw).alias("tw_count"), _greatest_wind())
+                .withColumn("window_start", F.col("w.start")).drop("w"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("stn_id").cast("bigint").alias("stn_id"), F.col("w.start").alias("window_start"),
-                            "obs", "tw_mean", "ws_max").withColumn("obs_day", F.to_date("window_start"))
-        upsert_partitions(rows, out_path, ["stn_id", "window_start"], "obs_day")
+    def combined(parts):
+        return parts.groupBy("stn_id", "window_start").agg(
+            F.sum("obs").alias("obs"), F.try_divide(F.sum("tw_sum"), F.sum("tw_count")).alias("tw_mean"), F.max("ws_max").alias("ws_max"))
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return read_result(marine_stream.sparkSession, out_path, ["stn_id", "window_start", "obs", "tw_mean", "ws_max"])
+    return _maintained(marine_stream, partial, combined, out_path, checkpoint)
 
 
 READING_KEYS = [c for c in MARINE_OBS_COLUMNS if c != "received_at"]
@@ -53,31 +65,17 @@ READING_KEYS = [c for c in MARINE_OBS_COLUMNS if c != "received_at"]
 
 def first_received(marine_stream: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
     """One row per distinct reading (all columns but received_at, nulls equal) with its least
-    received_at. The state keeps the earliest arrival per reading; the sink upserts by reading,
-    so a reading is stored once however often it is delivered."""
-    firsts = marine_stream.groupBy(*READING_KEYS).agg(F.min("received_at").alias("received_at"))
+    received_at, however often it is delivered."""
+    def firsts(rows):
+        return rows.groupBy(*READING_KEYS).agg(F.min("received_at").alias("received_at")).select(*MARINE_OBS_COLUMNS)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("obs_day", F.to_date("tm_kst")), out_path, READING_KEYS, "obs_day")
-
-    _run(firsts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return read_result(marine_stream.sparkSession, out_path, MARINE_OBS_COLUMNS)
+    return _maintained(marine_stream, firsts, firsts, out_path, checkpoint)
 
 
 def latest_state(marine_stream: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
     """The latest reading of every station: greatest observation minute, then arrival, then the
-    other columns left to right. A late row with an older minute never replaces a newer one.
-    The state holds one row per station."""
-    rest = [c for c in MARINE_OBS_COLUMNS if c not in ("stn_id", "tm_kst", "received_at")]
-    ordering = F.struct("tm_kst", "received_at", *rest)
-    best = marine_stream.groupBy("stn_id").agg(
-        F.max_by(F.struct(*[c for c in MARINE_OBS_COLUMNS if c != "stn_id"]), ordering).alias("_b"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.select("stn_id", "_b.*").select(*MARINE_OBS_COLUMNS), out_path, ["stn_id"], None)
-
-    _run(best.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return read_result(marine_stream.sparkSession, out_path, MARINE_OBS_COLUMNS)
+    other columns left to right. A late row with an older minute never replaces a newer one."""
+    return _maintained(marine_stream, latest_marine_state, latest_marine_state, out_path, checkpoint)
 
 
 def jump_alerts(marine_stream: DataFrame, out_root: str, checkpoint: str, max_gap_hours: int = 3) -> DataFrame:
@@ -139,18 +137,13 @@ def watermarked_hourly(marine_stream: DataFrame, out_path: str, checkpoint: str,
     a Parquet file sink, which records each batch once."""
     timed = marine_stream.withColumn("_event", event_time("tm_kst")).withWatermark("_event", delay)
     agg = timed.groupBy("stn_id", F.window("_event", "1 hour").alias("w")).agg(
-        F.date_trunc("hour", F.min("tm_kst")).alias("window_start"), *_hourly_aggs())
+        F.date_trunc("hour", F.min("tm_kst")).alias("window_start"), F.count(F.lit(1)).alias("obs"),
+        F.avg(F.when(F.col("tw_c").between(-3, 40), F.col("tw_c"))).alias("tw_mean"), _greatest_wind())
     out = agg.select(F.col("stn_id").cast("bigint").alias("stn_id"), "window_start", "obs", "tw_mean", "ws_max")
     _run(out.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint)
     return marine_stream.sparkSession.read.parquet(out_path)
 
 
-def read_result(spark, path: str, cols) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).select(*cols)
-
-
 # DuckDB SQL stating the final result of the hourly windows over the table marine_obs.
 HOURLY_WINDOWS_SQL = """
 SELECT stn_id, time_bucket(INTERVAL 1 HOUR, tm_kst) AS window_start, count(*) AS obs,

@@ -120,8 +120,13 @@ def test_sea_forecast_beats_persistence_on_a_trend(spark):
             rows.append((tm, stn, 5.0 + 0.05 * k + rnd.gauss(0, 0.02), 10.0))
     marine = spark.createDataFrame(rows, "tm_kst timestamp_ntz, stn_id bigint, tw_c double, ta_c double")
     _, per_station = models.sea_temperature_forecast(marine)
-    for r in per_station.collect():
+    got = per_station.collect()
+    for r in got:
         assert r.rmse_model < r.rmse_persistence
+    last = dt.date(2020, 1, 1) + dt.timedelta(days=299)
+    assert sorted((r.stn_id, (r.day - last).days) for r in got) == [(s, n) for s in (1, 2) for n in (1, 2, 3)]
+    assert all(r.last_day == last and abs(r.tw_forecast - 5.0 - 0.05 * (299 + (r.day - last).days)) < 0.1 for r in got)
+    assert models.sea_temperature_forecast(marine.limit(0))[1].count() == 0
 
 
 def test_regression_recovers_coefficients(spark):

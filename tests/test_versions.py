@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from haneul.sources.sinks import replace_table
-from haneul.sources.versions import add_batch, commit, current_version, find_table, write_version
+from haneul.sources.versions import add_batch, commit, current_version, find_table, write_partitions, write_version
 
 
 def failing(spark):
@@ -46,6 +46,31 @@ def test_a_batch_is_added_once(spark):
     assert current_version(spark, "raw_data.growing").read(spark).count() == 6
 
 
+def test_partitions_are_replaced_without_touching_what_was_saved(spark):
+    def rows(first, last, version):
+        ids = spark.range(first, last)
+        return ids.select("id", F.lit(version).alias("v"), F.when(F.col("id") > 0, F.concat(F.lit("it's 1/"), F.col("id") % 3)).alias("part"))
+
+    def saved(frame):
+        return sorted((r["id"], r["v"]) for r in frame.collect())
+
+    name = "raw_data.by_part"
+    replace_table(rows(0, 6, 1), name, ["part"])
+    before = current_version(spark, name).read(spark)
+    with pytest.raises(PySparkException):
+        commit(spark, {name: write_partitions(failing(spark).selectExpr("id", "2 AS v", "'x' AS part"), name)})
+    assert saved(spark.table(name)) == [(i, 1) for i in range(6)]
+    # Both writers start from the same state and replace different partitions.
+    one, other = write_partitions(rows(0, 1, 2), name), write_partitions(rows(4, 5, 2), name)
+    commit(spark, {name: one})
+    commit(spark, {name: other})
+    want = [(0, 2), (2, 1), (3, 1), (4, 2), (5, 1)]
+    assert saved(spark.table(name)) == saved(current_version(spark, name).read(spark)) == want
+    assert saved(before) == [(i, 1) for i in range(6)]
+    commit(spark, {name: write_partitions(rows(0, 0, 3), name)})
+    assert saved(spark.table(name).where("part IS NULL")) == [(0, 2)] and saved(spark.table(name)) == want
+
+
 def test_another_session_finds_a_table(spark):
     replace_table(spark.range(4).withColumn("part", F.col("id") % 2), "raw_data.shared", ["part"])
     spark.sql("DROP TABLE raw_data.shared")  # the catalog of a new session is empty
