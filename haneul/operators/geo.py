@@ -16,6 +16,9 @@ next size. There are no latitude bands, so it works at any latitude and across t
 
 from __future__ import annotations
 
+import itertools
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,25 +118,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node key reachable through ``edges``.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (taken both ways). Each
-    round a node takes the smallest label among itself and its neighbours, then the label of
-    that label (pointer jumping, which shortens long chains quickly); rounds stop when nothing
-    changes. Lineage is cut with checkpoints in the session's checkpoint folder.
+    round ties every node's larger neighbours, then its smaller ones, to the smallest node next
+    to it, which keeps components whole, never adds edges and shortens long chains quickly;
+    rounds stop when nothing changes. The edges of each round are saved in the session's
+    checkpoint folder and read back: Spark then plans the next round from the size of the files.
+    A checkpoint would keep the estimate of the joins before it, which multiplies with every
+    round until it fills the driver's memory.
     """
     from haneul.session import checkpoint_dir
-    checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    while True:
-        via = both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("nl")), "src") \
-            .groupBy(F.col("dst").alias("node")).agg(F.min("nl").alias("nb"))
-        step = labels.join(via, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nb"), F.col("label"))).alias("label"))
-        target = step.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-        hop = step.join(target, step.label == target.t_node, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label")).checkpoint()
-        old = labels.select(F.col("node").alias("o_node"), F.col("label").alias("o_label"))
-        changed = hop.join(old, hop.node == old.o_node).filter(F.col("label") != F.col("o_label")).limit(1).count()
-        labels = hop
-        if not changed:
-            return labels
+    spark = nodes.sparkSession
+    folder = f"{checkpoint_dir(spark)}/components-{uuid.uuid4().hex}"
+
+    def saved(ties: DataFrame, name: str) -> tuple[DataFrame, tuple]:
+        ties.filter(F.col("u") != F.col("v")).distinct().write.parquet(f"{folder}/{name}")
+        ties = spark.read.schema(ties.schema).parquet(f"{folder}/{name}")
+        return ties, tuple(ties.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    ties, mark = saved(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")), "edges")
+    for i in itertools.count(1):
+        both = ties.select(F.col("u").alias("n"), F.col("v").alias("m")).union(ties.select("v", "u"))
+        lowest = both.groupBy("n").agg(F.min("m").alias("low")).select("n", F.least("n", "low").alias("low"))
+        larger = both.filter(F.col("m") > F.col("n")).join(lowest, "n").select(F.col("m").alias("u"), F.col("low").alias("v")).distinct()
+        lowest = larger.groupBy("u").agg(F.min("v").alias("low"))
+        smaller = larger.join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).union(lowest)
+        ties, new_mark = saved(smaller, f"round-{i}")
+        if new_mark == mark:
+            break
+        mark = new_mark
+    return nodes.select("node").distinct().join(ties, F.col("node") == F.col("u"), "left") \
+        .select("node", F.coalesce("v", "node").alias("label"))

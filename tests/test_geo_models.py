@@ -3,6 +3,7 @@ data with a known signal (made up for the tests)."""
 
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -53,6 +54,23 @@ def test_connected_components_chain(spark):
     assert labels["n10"] == "n09" and labels["n11"] == "n11" and labels["n08"] == "n08"
 
 
+def largest_size_estimate(df, capsys):
+    """Digits of the largest size that the plan of ``df`` estimates for any of its steps."""
+    capsys.readouterr()
+    df.explain("cost")
+    return max(int(digits or 0) for digits in re.findall(r"sizeInBytes=[\d.]+(?:E\+(\d+))? ", capsys.readouterr().out))
+
+
+def test_station_chain_keeps_plans_small(spark, tmp_path, capsys):
+    # Made-up stations 20 km apart along a meridian, with ids in no order along it.
+    at = spark.range(900).select((F.col("id") * 389 % 907).alias("stn_id"), F.lit(127.0).alias("lon_degree"), (F.col("id") * 0.18 - 80).alias("lat_degree"))
+    at.filter("stn_id % 2 = 0").write.parquet(f"{tmp_path}/land_stations.parquet")
+    at.filter("stn_id % 2 = 1").write.parquet(f"{tmp_path}/buoy_stations.parquet")
+    groups = geo_jobs.coastal_station_groups(spark, str(tmp_path))
+    assert [tuple(r) for r in groups.groupBy("group_key", "group_size").count().collect()] == [("buoy:1", 900, 900)]
+    assert largest_size_estimate(groups, capsys) < 200
+
+
 def test_coastal_groups_and_nearest_on_tables(spark, sf_dir):
     groups = geo_jobs.coastal_station_groups(spark, sf_dir).collect()
     by_key = {}
