@@ -262,8 +262,9 @@ def regional_storms(marine: DataFrame, km: float = 100.0, calm_hours: int = 6) -
     cells = places.withColumn("day", F.explode(F.sequence(F.to_date("start_at"), F.to_date(F.col("end_at") + calm)))).checkpoint()
     left = with_neighbour_cells(cells, "lon", "lat", km)
     right = with_cell(cells, "lon", "lat", km).select("day", "cx", "cy", "cz", *(F.col(c).alias(f"r_{c}") for c in places.columns))
+    # Both episodes of a pair find each other; the later one's find is enough.
     linked = left.join(right, ["day", "cx", "cy", "cz"]).filter(
-        (F.col("stn_id") != F.col("r_stn_id")) & (F.col("r_start_at") <= F.col("end_at") + calm) & (F.col("start_at") <= F.col("r_end_at") + calm)
+        (F.col("stn_id") != F.col("r_stn_id")) & (F.struct("start_at", "stn_id") > F.struct("r_start_at", "r_stn_id")) & (F.col("r_start_at") <= F.col("end_at") + calm) & (F.col("start_at") <= F.col("r_end_at") + calm)
         & (great_circle_km("lon", "lat", "r_lon", "r_lat") <= km))
     links = linked.select(F.struct("start_at", "stn_id").alias("src"), F.struct(F.col("r_start_at").alias("start_at"), F.col("r_stn_id").alias("stn_id")).alias("dst")).distinct().checkpoint()
     storms = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")).distinct(), links)

@@ -1,6 +1,7 @@
 """Geography and models: exact answers against brute force, and learned models against held-out
 data with a known signal (made up for the tests)."""
 
+import datetime as dt
 import math
 import random
 import re
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haneul.operators import geo, models
 from haneul.plans import geo as geo_jobs
+from haneul.plans import marine as marine_jobs
 from haneul.plans import models as model_jobs
 
 from .compare import assert_same_rows, rows_of
@@ -71,6 +73,18 @@ def test_station_chain_keeps_plans_small(spark, tmp_path, capsys):
     assert largest_size_estimate(groups, capsys) < 200
 
 
+def test_storm_of_many_episodes_keeps_plans_small(spark, tmp_path, capsys):
+    # Made-up readings: every five hours strong wind at the next of 300 stations, one or the other side of a strait.
+    n = F.col("id")
+    spark.range(300).select(
+        (n * 389 % 907).alias("stn_id"), F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, int(id) * 5)").alias("tm_kst"),
+        F.lit(20.0).alias("ws_m_s"), F.lit(1.0).alias("wh_m"), (127 + n % 2 * 0.5).cast("double").alias("lon_deg"), F.lit(34.0).alias("lat_deg"),
+    ).write.parquet(f"{tmp_path}/marine_obs.parquet")
+    storms = marine_jobs.regional_storms(spark, str(tmp_path))
+    assert [(r.first_stn, r.end_at - r.start_at, r.stations, r.episodes) for r in storms.collect()] == [(0, dt.timedelta(hours=299 * 5), 300, 300)]
+    assert largest_size_estimate(storms, capsys) < 200
+
+
 def test_coastal_groups_and_nearest_on_tables(spark, sf_dir):
     groups = geo_jobs.coastal_station_groups(spark, sf_dir).collect()
     by_key = {}
